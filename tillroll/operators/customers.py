@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
+from tillroll.operators.fact import over_fact
 from tillroll.operators.dashboard import rank_within
 from tillroll.operators.ranking import count_below, score, score_cuts
 from tillroll.operators.timeseries import month_index
@@ -115,3 +116,54 @@ def top_customers_per_segment(fact: DataFrame, n: int = 10) -> DataFrame:
     ranked = rank_within(totals, ["segment"], [F.desc("_s"), F.asc("customer_id")], n)
     return ranked.select("segment", F.col("rank").cast("int").alias("rank"), "customer_id",
                          round_money("_s").alias("total_sales"), "orders")
+
+
+# DuckDB SQL for the analyses above, over a view named order_lines.
+
+_ACTIVE_SQL = """
+, a AS (SELECT DISTINCT customer_id, year_month, year * 12 + month - 1 AS idx FROM fact_orders
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+fm AS (SELECT customer_id, MIN(idx) AS first_idx FROM a GROUP BY customer_id),
+act AS (SELECT a.*, fm.first_idx, printf('%04d-%02d', fm.first_idx // 12, fm.first_idx % 12 + 1) AS cohort_month
+        FROM a JOIN fm USING (customer_id))"""
+
+CUSTOMER_COHORT_RETENTION_SQL = over_fact(_ACTIVE_SQL + """
+, sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM act WHERE idx = first_idx GROUP BY cohort_month)
+SELECT cohort_month, CAST(idx - first_idx AS INTEGER) AS months_since, COUNT(*) AS active_customers, MAX(cohort_size) AS cohort_size
+FROM act JOIN sizes USING (cohort_month) GROUP BY cohort_month, idx - first_idx""")
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = over_fact(_ACTIVE_SQL + """
+SELECT year_month, CAST(COUNT(*) FILTER (WHERE idx = first_idx) AS BIGINT) AS new_customers,
+       CAST(COUNT(*) FILTER (WHERE idx > first_idx) AS BIGINT) AS returning_customers
+FROM act GROUP BY year_month""")
+
+CUSTOMER_RFM_SCORES_SQL = over_fact("""
+, l AS (SELECT * FROM fact_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, CAST(date_diff('day', MAX(order_date), (SELECT MAX(order_date) FROM l)) AS INTEGER) AS recency_days,
+             COUNT(DISTINCT order_id) AS frequency, SUM(sales) AS s FROM l GROUP BY customer_id),
+n AS (SELECT COUNT(*) AS n FROM c)
+SELECT customer_id, recency_days, frequency, CAST(ROUND(s, 2) AS DOUBLE) AS monetary,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY s) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM c""")
+
+CUSTOMER_SALES_CONCENTRATION_SQL = over_fact("""
+, c AS (SELECT customer_id, SUM(sales) AS s FROM fact_orders WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY s DESC, customer_id) AS INTEGER) AS rank, customer_id, s FROM c)
+SELECT rank, customer_id, CAST(ROUND(s, 2) AS DOUBLE) AS total_sales,
+       CAST(ROUND(CASE WHEN (SELECT SUM(sales) FROM fact_orders) = 0 THEN NULL
+                       ELSE s * 100 / (SELECT SUM(sales) FROM fact_orders) END, 2) AS DOUBLE) AS share_pct
+FROM r WHERE rank <= 10""")
+
+CUSTOMERS_IN_MANY_SEGMENTS_SQL = over_fact("""
+SELECT customer_id, COUNT(DISTINCT segment) AS segment_count, list_sort(list(DISTINCT segment)) AS segments
+FROM fact_orders WHERE customer_id IS NOT NULL AND segment IS NOT NULL
+GROUP BY customer_id HAVING COUNT(DISTINCT segment) > 1""")
+
+TOP_CUSTOMERS_PER_SEGMENT_SQL = over_fact("""
+, t AS (SELECT segment, customer_id, SUM(sales) AS s, COUNT(DISTINCT order_id) AS orders FROM fact_orders
+        WHERE segment IS NOT NULL AND customer_id IS NOT NULL GROUP BY segment, customer_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY s DESC, customer_id) AS rk FROM t)
+SELECT segment, CAST(rk AS INTEGER) AS rank, customer_id, CAST(ROUND(s, 2) AS DOUBLE) AS total_sales, orders
+FROM r WHERE rk <= 10""")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
 from tillroll.functions.labels import count_label, money_label
+from tillroll.operators.fact import over_fact
+from tillroll.operators.reports import CUSTOMER_SEGMENTS_SQL, REVENUE_BY_REGION_SQL, TOP_PRODUCTS_SQL
 
 CENTS = "decimal(20,2)"
 
@@ -182,3 +184,62 @@ def rank_within(df: DataFrame, group: list[str], order: list, n: int, rank_name:
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
+
+
+# DuckDB SQL for the datasets above, over views named order_lines and report_filters.
+def _rows_of(report_sql: str) -> str:
+    return f"({report_sql})"
+
+
+SEGMENT_SHARE_SQL = f"""
+WITH s AS {_rows_of(CUSTOMER_SEGMENTS_SQL)}
+SELECT segment, total_sales,
+       CAST(ROUND(CASE WHEN (SELECT SUM(CAST(total_sales AS DECIMAL(20,2))) FROM s) = 0 THEN NULL
+                       ELSE CAST(total_sales AS DECIMAL(20,2)) * 100 / (SELECT SUM(CAST(total_sales AS DECIMAL(20,2))) FROM s) END, 2)
+            AS DOUBLE) AS share_pct
+FROM s"""
+
+REGION_BARS_SQL = f"""
+SELECT region, total_sales, total_profit FROM {_rows_of(REVENUE_BY_REGION_SQL)} r
+ORDER BY total_sales ASC, region ASC NULLS FIRST"""
+
+TOP_TEN_PRODUCTS_SQL = f"""
+SELECT product_name, category, total_sales FROM
+  (SELECT * FROM {_rows_of(TOP_PRODUCTS_SQL)} t ORDER BY total_sales DESC, product_name ASC NULLS FIRST LIMIT 10)
+ORDER BY total_sales ASC, product_name ASC NULLS FIRST"""
+
+DASHBOARD_KPIS_SQL = f"""
+WITH k AS (SELECT CAST(COALESCE(SUM(CAST(total_sales AS DECIMAL(20,2))), 0) AS DOUBLE) AS total_sales,
+                  CAST(COALESCE(SUM(CAST(total_profit AS DECIMAL(20,2))), 0) AS DOUBLE) AS total_profit,
+                  CAST(COALESCE(SUM(order_count), 0) AS BIGINT) AS total_orders, COUNT(*) AS regions
+           FROM {_rows_of(REVENUE_BY_REGION_SQL)} r)
+SELECT *, '$' || format('{{:,}}', CAST(round_even(total_sales, 0) AS BIGINT)) AS sales_label,
+       '$' || format('{{:,}}', CAST(round_even(total_profit, 0) AS BIGINT)) AS profit_label,
+       format('{{:,}}', total_orders) AS orders_label, format('{{:,}}', regions) AS regions_label
+FROM k"""
+
+SLICER_VALUES_SQL = over_fact("""
+SELECT 'region' AS slicer, region AS value, COUNT(*) AS line_count FROM fact_orders WHERE region IS NOT NULL GROUP BY region
+UNION ALL SELECT 'category', category, COUNT(*) FROM fact_orders WHERE category IS NOT NULL GROUP BY category
+UNION ALL SELECT 'year', CAST(year AS VARCHAR), COUNT(*) FROM fact_orders WHERE year IS NOT NULL GROUP BY year""")
+
+SLICED_FACT_SQL = over_fact("""
+SELECT row_id, order_id, order_date, region, category, year, sales, profit, quantity FROM fact_orders""")
+
+_FILTER_MATCH = """
+  (f.regions IS NULL OR len(f.regions) = 0 OR list_contains(f.regions, l.region))
+  AND (f.categories IS NULL OR len(f.categories) = 0 OR list_contains(f.categories, l.category))
+  AND (f.years IS NULL OR len(f.years) = 0 OR list_contains(f.years, l.year))"""
+
+SAVED_FILTER_KPIS_SQL = over_fact(f"""
+SELECT f.filter_id, COUNT(l.year_month) AS line_count, COUNT(DISTINCT l.order_id) AS order_count,
+       CAST(ROUND(COALESCE(SUM(l.sales), 0), 2) AS DOUBLE) AS total_sales,
+       CAST(ROUND(COALESCE(SUM(l.profit), 0), 2) AS DOUBLE) AS total_profit
+FROM report_filters f LEFT JOIN fact_orders l ON {_FILTER_MATCH}
+GROUP BY f.filter_id""")
+
+SAVED_FILTER_REGION_REVENUE_SQL = over_fact(f"""
+SELECT f.filter_id, l.region, CAST(ROUND(SUM(l.sales), 2) AS DOUBLE) AS total_sales,
+       CAST(ROUND(SUM(l.profit), 2) AS DOUBLE) AS total_profit, COUNT(DISTINCT l.order_id) AS order_count
+FROM report_filters f JOIN fact_orders l ON {_FILTER_MATCH}
+GROUP BY f.filter_id, l.region""")

@@ -127,14 +127,18 @@ def _sql_date(col: str) -> str:
     )
 
 
-def _sql_measure(col: str) -> str:
+def _sql_measure_or_null(col: str) -> str:
     t = f"trim({_sql_null_tokens(col)})"
     return (
-        f"COALESCE(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-        f"THEN TRY_CAST({t} AS DECIMAL(18,4)) END, CAST(0 AS DECIMAL(18,4)))"
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DECIMAL(18,4)) END"
     )
 
 
+def _sql_measure(col: str) -> str:
+    return f"COALESCE({_sql_measure_or_null(col)}, CAST(0 AS DECIMAL(18,4)))"
+
+
 def _sql_fact_select(source: str, leading: tuple[str, ...], trailing: tuple[str, ...]) -> str:
     items = list(leading)
     for name in BUSINESS_COLUMNS:
@@ -154,6 +158,13 @@ def _sql_fact_select(source: str, leading: tuple[str, ...], trailing: tuple[str,
 
 FACT_ORDERS_SQL = _sql_fact_select("order_lines", ("row_id",), ("loaded_at",))
 
+
+
+def over_fact(body: str) -> str:
+    """DuckDB SQL ``body`` run over the fact, which it names fact_orders."""
+    return f"WITH fact_orders AS ({FACT_ORDERS_SQL}) {body}"
+
+
 DIM_CUSTOMERS_SQL = f"SELECT DISTINCT customer_id, customer_name, segment FROM ({FACT_ORDERS_SQL})"
 DIM_PRODUCTS_SQL = f"SELECT DISTINCT product_id, product_name, category, sub_category FROM ({FACT_ORDERS_SQL})"
 DIM_GEOGRAPHY_SQL = f"SELECT DISTINCT postal_code, city, state, region, country FROM ({FACT_ORDERS_SQL})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
+from tillroll.operators.fact import over_fact
 from tillroll.operators.dashboard import rank_within
 
 
@@ -66,3 +67,27 @@ def frequent_products(raw_or_fact: DataFrame, support: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("_lines"))
     return counts.where(F.col("_lines") >= F.lit(support) * n).select(
         "product_id", F.col("_lines").cast("double").alias("approx_lines"))
+
+
+# DuckDB SQL for the analyses above, over a view named order_lines.
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = over_fact("""
+, t AS (SELECT category, product_name, SUM(sales) AS s FROM fact_orders WHERE product_name IS NOT NULL
+        GROUP BY category, product_name),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY s DESC, product_name) AS rk FROM t)
+SELECT category, CAST(rk AS INTEGER) AS rank, product_name, CAST(ROUND(s, 2) AS DOUBLE) AS total_sales FROM r WHERE rk <= 5""")
+
+PRODUCT_NAMES_SHARED_BY_IDS_SQL = over_fact("""
+, d AS (SELECT DISTINCT product_id, product_name, category, sub_category FROM fact_orders)
+SELECT product_name, COUNT(*) AS dim_rows, list_sort(list(DISTINCT product_id) FILTER (WHERE product_id IS NOT NULL)) AS product_ids
+FROM d WHERE product_name IS NOT NULL GROUP BY product_name HAVING COUNT(*) > 1""")
+
+PRODUCT_PAIR_COUNTS_SQL = over_fact("""
+, b AS (SELECT DISTINCT order_id, product_id FROM fact_orders WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY x.product_id, y.product_id HAVING COUNT(*) >= 3""")
+
+FREQUENT_PRODUCTS_SQL = """
+SELECT product_id, CAST(COUNT(*) AS DOUBLE) AS approx_lines FROM order_lines WHERE product_id IS NOT NULL
+GROUP BY product_id HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM order_lines)"""

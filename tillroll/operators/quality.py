@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tillroll.operators.fact import _sql_date, _sql_measure_or_null, _sql_null_tokens, over_fact
 from tillroll.functions.cleaning import (
     DATE_COLUMNS,
     MEASURE_COLUMNS,
@@ -268,3 +269,70 @@ def orders_with_conflicting_attributes(fact: DataFrame) -> DataFrame:
              values("region").alias("regions"))
         .where((F.col("dates") > 1) | (F.col("customers") > 1) | (F.col("segments") > 1) | (F.col("regions") > 1))
     )
+
+
+# DuckDB SQL for the reports above, over a view named order_lines.
+def _sql_usable(col: str) -> str:
+    if col in DATE_COLUMNS:
+        return f"({_sql_date(col)}) IS NOT NULL"
+    return f"({_sql_measure_or_null(col)}) IS NOT NULL"
+
+
+DUPLICATE_LINES_SQL = """
+WITH v AS (SELECT row_id, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM order_lines) GROUP BY row_id),
+c AS (SELECT row_id, COUNT(*) AS copies FROM order_lines GROUP BY row_id HAVING COUNT(*) > 1)
+SELECT c.row_id, c.copies, v.variants = 1 AS all_equal FROM c JOIN v USING (row_id)"""
+
+DAILY_LANDING_QUALITY_SQL = f"""
+SELECT CAST(loaded_at AS DATE) AS load_date, COUNT(*) AS lines,
+       CAST(COUNT(*) FILTER (WHERE NOT {_sql_usable('order_date')}) AS BIGINT) AS bad_order_dates,
+       CAST(COUNT(*) FILTER (WHERE NOT {_sql_usable('sales')}) AS BIGINT) AS bad_sales,
+       CAST(COUNT(*) FILTER (WHERE ({_sql_null_tokens('region')}) IS NULL) AS BIGINT) AS null_regions,
+       COUNT(*) - COUNT(DISTINCT row_id) AS repeated_rows
+FROM order_lines GROUP BY CAST(loaded_at AS DATE)"""
+
+_TOKENS = ", ".join("'" + t + "'" for t in NA_TOKENS)
+UNPARSEABLE_VALUES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       CAST(COUNT(*) FILTER (WHERE {c} IS NULL OR {c} IN ({_TOKENS})) AS BIGINT) AS missing,
+       CAST(COUNT(*) FILTER (WHERE NOT ({c} IS NULL OR {c} IN ({_TOKENS})) AND NOT {_sql_usable(c)}) AS BIGINT) AS unparseable,
+       CAST(COUNT(*) FILTER (WHERE NOT ({c} IS NULL OR {c} IN ({_TOKENS})) AND {_sql_usable(c)}) AS BIGINT) AS parsed
+FROM order_lines"""
+    for c in DATE_COLUMNS + MEASURE_COLUMNS)
+
+SHIP_BEFORE_ORDER_SQL = over_fact("""
+SELECT row_id, order_id, order_date, ship_date, CAST(date_diff('day', ship_date, order_date) AS INTEGER) AS days_early
+FROM fact_orders WHERE ship_date < order_date""")
+
+LATE_LINE_REPORT_SQL = over_fact("""
+SELECT strftime(loaded_at, '%Y-%m') AS load_month, COUNT(*) AS lines,
+       CAST(COUNT(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS undated_lines,
+       CAST(COUNT(*) FILTER (WHERE date_diff('day', order_date, CAST(loaded_at AS DATE)) > 7) AS BIGINT) AS late_lines,
+       CAST(MAX(date_diff('day', order_date, CAST(loaded_at AS DATE))) AS BIGINT) AS max_delay_days
+FROM fact_orders GROUP BY strftime(loaded_at, '%Y-%m')""")
+
+ORDER_SIZE_DISTRIBUTION_SQL = f"""
+SELECT line_count, COUNT(*) AS orders FROM (
+  SELECT {_sql_null_tokens('order_id')} AS oid, COUNT(DISTINCT row_id) AS line_count FROM order_lines
+  WHERE ({_sql_null_tokens('order_id')}) IS NOT NULL GROUP BY oid) GROUP BY line_count"""
+
+
+def _values_sql(c: str) -> str:
+    return f"COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+
+
+ORDERS_WITH_CONFLICTING_ATTRIBUTES_SQL = over_fact(f"""
+SELECT * FROM (
+  SELECT order_id, COUNT(*) AS lines, CAST({_values_sql('order_date')} AS BIGINT) AS dates,
+         CAST({_values_sql('customer_id')} AS BIGINT) AS customers, CAST({_values_sql('segment')} AS BIGINT) AS segments,
+         CAST({_values_sql('region')} AS BIGINT) AS regions
+  FROM fact_orders WHERE order_id IS NOT NULL GROUP BY order_id)
+WHERE dates > 1 OR customers > 1 OR segments > 1 OR regions > 1""")
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT row_id, reasons FROM (
+  SELECT row_id, list_filter([
+    CASE WHEN ({_sql_null_tokens('order_id')}) IS NULL THEN 'order_id' END,
+    CASE WHEN NOT {_sql_usable('order_date')} THEN 'order_date' END,
+    {", ".join(f"CASE WHEN NOT {_sql_usable(m)} THEN '{m}' END" for m in MEASURE_COLUMNS)}], lambda x: x IS NOT NULL) AS reasons
+  FROM order_lines) WHERE len(reasons) > 0"""

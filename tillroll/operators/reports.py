@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
-from tillroll.operators.fact import FACT_ORDERS_SQL, dim_products
+from tillroll.operators.fact import dim_products, over_fact
 
 REPORT_VIEWS = ("vw_revenue_by_region", "vw_mom_growth", "vw_top_products", "vw_customer_segments")
 
@@ -222,9 +222,7 @@ def order_value_by_segment(fact: DataFrame) -> DataFrame:
 
 
 # DuckDB SQL for the reports above, over a view named order_lines.
-def _over_fact(body: str) -> str:
-    return f"WITH fact_orders AS ({FACT_ORDERS_SQL}) {body}"
-
+_over_fact = over_fact
 
 REVENUE_BY_REGION_SQL = _over_fact("""
 SELECT region, CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS total_sales,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
+from tillroll.operators.fact import over_fact
 
 CENTS = "decimal(20,2)"
 
@@ -74,6 +75,8 @@ def trend_line(monthly: DataFrame) -> DataFrame:
     """Least-squares line through monthly sales (NaT excluded), x in months since the first month.
 
     One aggregate pass with Spark's numerically stable moment aggregates.
+    r2 follows the SQL regression convention: 1 when every month has the
+    same sales, NULL with fewer than two months.
     """
     pts = (
         monthly.where(F.col("year_month") != "NaT")
@@ -90,7 +93,9 @@ def trend_line(monthly: DataFrame) -> DataFrame:
         F.col("months").cast("long").alias("months"),
         slope.alias("slope"),
         F.coalesce(F.col("my") - slope * (F.col("mx") - F.col("x0")), F.col("my")).alias("intercept"),
-        F.when(enough, F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))).alias("r2"),
+        F.when(enough & (F.col("vx") > 0),
+               F.when(F.col("vy") == 0, F.lit(1.0))
+               .otherwise(F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))).alias("r2"),
     )
 
 
@@ -136,3 +141,35 @@ def sales_forecast(fact: DataFrame, horizon: int = 6) -> DataFrame:
         F.round(point + 2 * F.col("se"), 2).alias("upper_sales"),
         "history_months",
     )
+
+
+# DuckDB SQL for the series above, over a view named order_lines.
+
+MONTHLY_SALES_GROWTH_SQL = over_fact("""
+, m AS (SELECT year_month, year * 12 + month - 1 AS idx, ROUND(SUM(sales), 2) AS s
+        FROM fact_orders WHERE order_date IS NOT NULL GROUP BY year_month, year, month)
+SELECT a.year_month, CAST(a.s AS DOUBLE) AS monthly_sales, CAST(b.s AS DOUBLE) AS prev_month_sales,
+       CAST(ROUND(CASE WHEN b.s = 0 THEN NULL ELSE (a.s - b.s) * 100 / b.s END, 2) AS DOUBLE) AS growth_pct
+FROM m a LEFT JOIN m b ON b.idx = a.idx - 1""")
+
+RUNNING_SALES_BY_MONTH_SQL = over_fact("""
+, m AS (SELECT year_month, SUM(sales) AS s FROM fact_orders WHERE order_date IS NOT NULL GROUP BY year_month)
+SELECT year_month, CAST(ROUND(s, 2) AS DOUBLE) AS monthly_sales,
+       CAST(ROUND(SUM(s) OVER (ORDER BY year_month ROWS UNBOUNDED PRECEDING), 2) AS DOUBLE) AS cumulative_sales
+FROM m""")
+
+YEAR_OVER_YEAR_BY_CATEGORY_SQL = over_fact("""
+, y AS (SELECT category, year, ROUND(SUM(sales), 2) AS s FROM fact_orders WHERE year IS NOT NULL GROUP BY category, year)
+SELECT a.category, a.year, CAST(a.s AS DOUBLE) AS total_sales, CAST(b.s AS DOUBLE) AS prev_year_sales,
+       CAST(ROUND(CASE WHEN b.s = 0 THEN NULL ELSE (a.s - b.s) * 100 / b.s END, 2) AS DOUBLE) AS yoy_pct
+FROM y a LEFT JOIN y b ON b.category IS NOT DISTINCT FROM a.category AND b.year = a.year - 1""")
+
+MONTHLY_SALES_TREND_LINE_SQL = over_fact("""
+, m AS (SELECT year_month, CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS y FROM fact_orders
+        WHERE year_month <> 'NaT' GROUP BY year_month),
+p AS (SELECT CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) - 1 AS x, y FROM m)
+SELECT COUNT(*) AS months,
+       CASE WHEN COUNT(*) >= 2 THEN regr_slope(y, x - (SELECT MIN(x) FROM p)) END AS slope,
+       CASE WHEN COUNT(*) >= 2 THEN regr_intercept(y, x - (SELECT MIN(x) FROM p)) ELSE AVG(y) END AS intercept,
+       CASE WHEN COUNT(*) >= 2 THEN regr_r2(y, x) END AS r2
+FROM p""")

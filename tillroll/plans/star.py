@@ -89,6 +89,17 @@ def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehous
     return star, audit
 
 
+def csv_refresh(spark: SparkSession, path: str, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
+    """Full refresh from sales CSV file(s) at ``path``; logs and returns the row-count audit."""
+    from tillroll.sources.sales_csv import read_sales_csv
+    raw = read_sales_csv(spark, path)
+    star = refresh_star(spark, raw, warehouse)
+    audit = row_count_audit(raw, warehouse)
+    for row in audit.collect():
+        log.info("  %s: %s", row["item"], row["value"])
+    return star, audit
+
+
 def post_load_relations(warehouse: SalesWarehouse) -> dict:
     names = STAR_TABLES + REPORT_VIEWS
     return {n: (lambda n=n: warehouse.table(n)) for n in names}
@@ -135,3 +146,20 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# DuckDB SQL over a view named order_lines giving the load audit.
+def _row_count_audit_sql() -> str:
+    from tillroll.operators.fact import DIM_CUSTOMERS_SQL, DIM_GEOGRAPHY_SQL, DIM_PRODUCTS_SQL, FACT_ORDERS_SQL
+    from tillroll.operators.reports import REVENUE_BY_REGION_SQL, TOP_PRODUCTS_SQL
+
+    counted = [("raw_rows", "SELECT * FROM order_lines"), ("fact_rows", FACT_ORDERS_SQL),
+               ("customer_rows", DIM_CUSTOMERS_SQL), ("product_rows", DIM_PRODUCTS_SQL),
+               ("geography_rows", DIM_GEOGRAPHY_SQL), ("region_view_rows", REVENUE_BY_REGION_SQL),
+               ("top_products_view_rows", TOP_PRODUCTS_SQL)]
+    parts = [f"SELECT '{item}' AS item, COUNT(*) AS value FROM ({sql})" for item, sql in counted]
+    parts.insert(1, "SELECT 'raw_columns' AS item, CAST(COUNT(*) AS BIGINT) AS value FROM (DESCRIBE order_lines)")
+    return " UNION ALL ".join(parts)
+
+
+ROW_COUNT_AUDIT_SQL = _row_count_audit_sql()
