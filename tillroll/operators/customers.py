@@ -15,6 +15,7 @@ from tillroll.operators.fact import over_fact
 from tillroll.operators.dashboard import rank_within
 from tillroll.operators.ranking import count_below, score, score_cuts
 from tillroll.operators.timeseries import month_index
+from tillroll.session import checkpoint_root
 
 
 def _active_months(fact: DataFrame) -> DataFrame:
@@ -68,16 +69,18 @@ def rfm_scores(fact: DataFrame, parts: int = 5) -> DataFrame:
         "recency_days": F.datediff(latest, F.col("_last")),
         "_neg_recency": -F.datediff(latest, F.col("_last")),
     })
+    # The per-customer table feeds several rank passes: materialise it once in
+    # the checkpoint folder instead of recomputing it from the lines each time.
+    checkpoint_root(fact.sparkSession)
+    per_customer = per_customer.checkpoint()
     n = per_customer.select(F.count(F.lit(1))).scalar()
-    r_cuts = score_cuts(count_below(per_customer, "_neg_recency"), "_neg_recency", n, parts)
-    f_cuts = score_cuts(count_below(per_customer, "frequency"), "frequency", n, parts)
-    m_cuts = score_cuts(count_below(per_customer, "_sales"), "_sales", n, parts)
+    cuts = {c: score_cuts(count_below(per_customer, c), c, n, parts) for c in ("_neg_recency", "frequency", "_sales")}
     return per_customer.select(
         "customer_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency",
         round_money("_sales").alias("monetary"),
-        score(F.col("_neg_recency"), r_cuts).cast("int").alias("r_score"),
-        score(F.col("frequency"), f_cuts).cast("int").alias("f_score"),
-        score(F.col("_sales"), m_cuts).cast("int").alias("m_score"),
+        score(F.col("_neg_recency"), cuts["_neg_recency"], parts).cast("int").alias("r_score"),
+        score(F.col("frequency"), cuts["frequency"], parts).cast("int").alias("f_score"),
+        score(F.col("_sales"), cuts["_sales"], parts).cast("int").alias("m_score"),
     )
 
 

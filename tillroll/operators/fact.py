@@ -98,16 +98,16 @@ def dim_geography(fact: DataFrame) -> DataFrame:
 def join_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Fact lines left-joined to the product dimension on exact product name.
 
-    A name shared by k dimension rows yields k rows per line; a NULL or
-    unmatched name yields one row with NULL dimension attributes.
+    The line's own product_id, category and sub_category are replaced by the
+    dimension's. A name shared by k dimension rows yields k rows per line; a
+    NULL or unmatched name yields one row with NULL dimension attributes.
     Catalyst picks broadcast or sort-merge from the runtime size of the
     dimension (adaptive execution), so no hint is forced here.
     """
-    lines = fact.select("row_id", "product_name", "sales", "quantity", "profit")
+    lines = fact.drop("product_id", "category", "sub_category")
     dim = products.where(F.col("product_name").isNotNull()).select(
         "product_name", "product_id", "category", "sub_category")
-    return lines.join(dim, "product_name", "left").select(
-        "row_id", "product_name", "product_id", "category", "sub_category", "sales", "quantity", "profit")
+    return lines.join(dim, "product_name", "left")
 
 
 # DuckDB SQL over a view named order_lines giving the same fact, used to test

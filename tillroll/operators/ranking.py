@@ -34,24 +34,24 @@ def count_below(df: DataFrame, value: str, ranges: int = 64) -> DataFrame:
         value, "n", (F.col("_local") + F.col("_offset")).cast("long").alias("below"))
 
 
-def score_cuts(below: DataFrame, value: str, total, parts: int = 5) -> list:
-    """Cut values t_1..t_{parts-1} as scalar subqueries, with ``total`` the row count (a Column).
+def score_cuts(below: DataFrame, value: str, total, parts: int = 5):
+    """Cut values t_1..t_{parts-1}, as one scalar subquery of a struct (fields c1, c2, ...).
 
-    A value v scores 1 + floor(parts * below(v) / total), which equals
-    1 + #(s : v > t_s) where t_s is the value at sorted position
-    ceil(s * total / parts) - 1.
+    ``total`` is the row count (a Column). A value v scores
+    1 + floor(parts * below(v) / total), which equals 1 + #(s : v > t_s)
+    where t_s is the value at sorted position ceil(s * total / parts) - 1.
     """
-    cuts = []
+    fields = []
     for s in range(1, parts):
         k = F.ceil(F.lit(s) * total / F.lit(parts)) - 1
         hit = (F.col("below") <= k) & (F.col("below") + F.col("n") > k)
-        cuts.append(below.where(hit).select(F.min(value)).scalar())
-    return cuts
+        fields.append(F.min(F.when(hit, F.col(value))).alias(f"c{s}"))
+    return below.agg(F.struct(*fields).alias("cuts")).scalar()
 
 
-def score(value, cuts: list):
-    """1 plus the number of cut values that ``value`` exceeds."""
+def score(value, cuts, parts: int = 5):
+    """1 plus the number of cut values (fields of ``cuts``) that ``value`` exceeds."""
     out = F.lit(1)
-    for c in cuts:
-        out = out + F.when(value > c, 1).otherwise(0)
+    for s in range(1, parts):
+        out = out + F.when(value > cuts.getField(f"c{s}"), 1).otherwise(0)
     return out

@@ -99,7 +99,8 @@ def dim_geography_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_product_name_join(spark: SparkSession, folder: str) -> DataFrame:
     fact = load_fact(spark, folder)
-    return join_products(fact, dim_products(fact))
+    return join_products(fact, dim_products(fact)).select(
+        "row_id", "product_name", "product_id", "category", "sub_category", "sales", "quantity", "profit")
 
 
 def product_names_shared_by_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ class SalesWarehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str, columns: list[str] | None = None) -> DataFrame:
         """A table or view by name; ``columns`` restores the written column order."""
