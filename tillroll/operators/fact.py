@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 from tillroll.functions.cleaning import (
     DATE_COLUMNS,
     MEASURE_COLUMNS,
+    MONEY,
     NA_TOKENS,
     null_tokens,
     parse_date,
@@ -58,6 +59,8 @@ def _clean_column(raw: DataFrame, name: str):
             return c.cast("date").alias(name)
         return parse_date(null_tokens(c)).alias(name)
     if name in MEASURE_COLUMNS:
+        if not isinstance(dtype, StringType):
+            return F.coalesce(c.try_cast(MONEY), F.lit(0).cast(MONEY)).alias(name)
         return parse_measure(null_tokens(c)).alias(name)
     if isinstance(dtype, StringType):
         return null_tokens(c).alias(name)
@@ -68,6 +71,7 @@ def build_fact(raw: DataFrame) -> DataFrame:
     """Clean raw order lines into fact rows; one output row per input row.
 
     Columns the input lacks are skipped; any other column passes through.
+    Dates and measures that are already typed are cast rather than parsed.
     year, month and year_month (NaT for a missing order date) are appended.
     """
     fact = raw.select(*[_clean_column(raw, name) for name in raw.columns])

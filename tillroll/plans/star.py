@@ -71,9 +71,16 @@ def refresh_star(spark: SparkSession, raw: DataFrame, warehouse: SalesWarehouse)
     written fact, and publish them with the four report views. Every table is replaced."""
     warehouse.publish(build_fact(raw), "fact_orders", partition_by="year")
     fact = warehouse.fact()
-    customers = warehouse.publish(dim_customers(fact), "dim_customers")
-    products = warehouse.publish(dim_products(fact), "dim_products")
-    geography = warehouse.publish(dim_geography(fact), "dim_geography")
+    dims = {}
+    for name, build in (("dim_customers", dim_customers), ("dim_products", dim_products),
+                        ("dim_geography", dim_geography)):
+        dim = build(fact)
+        if dim.columns:
+            dims[name] = warehouse.publish(dim, name)
+        else:
+            log.warning("source has none of the %s columns; table not published", name)
+            dims[name] = dim
+    customers, products, geography = dims["dim_customers"], dims["dim_products"], dims["dim_geography"]
     warehouse.publish_views()
     log.info("published %s and views %s in %s", ", ".join(STAR_TABLES), ", ".join(REPORT_VIEWS), warehouse.database)
     return Star(fact, customers, products, geography)
