@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, customers, dashboard, products, quality, reports, timeseries
 from tillroll.operators.fact import build_fact, clean_text_columns, dim_customers, dim_geography, dim_products, join_products
-from tillroll.plans.warehouse import SalesWarehouse
-from tillroll.session import new_work_dir
+from tillroll.plans.warehouse import SalesWarehouse, register_session_views
 from tillroll.sources.tables import read_table
 
 
@@ -149,13 +148,13 @@ def saved_filter_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, folder: str, warehouse: SalesWarehouse | None = None) -> DataFrame:
-    """Headline numbers read from the published region view (the star is refreshed first
-    when no warehouse is given)."""
-    if warehouse is None:
-        from tillroll.plans.star import refresh_star
-        warehouse = SalesWarehouse(spark, new_work_dir(spark, "star"))
-        refresh_star(spark, load_raw(spark, folder), warehouse)
-    return dashboard.dashboard_kpis(warehouse.table("vw_revenue_by_region"))
+    """Headline numbers read from the region report view by name: the published
+    view of ``warehouse``, or session views over the cleaned lines when none is given."""
+    if warehouse is not None:
+        return dashboard.dashboard_kpis(warehouse.table("vw_revenue_by_region"))
+    fact = load_fact(spark, folder)
+    register_session_views(spark, fact, dim_products(fact))
+    return dashboard.dashboard_kpis(spark.table("vw_revenue_by_region"))
 
 
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:

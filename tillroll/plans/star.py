@@ -11,7 +11,7 @@ import logging
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.fact import (
@@ -66,10 +66,26 @@ def row_count_audit(raw: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
     return out
 
 
+def refreshed_audit(raw: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
+    """The row-count audit of a refresh that just ran: table counts observed while
+    writing, view counts queried (the views are small)."""
+    counts = warehouse.written_rows
+    views = {v: warehouse.table(v).count() for v in ("vw_revenue_by_region", "vw_top_products")}
+    rows = [("raw_rows", counts["raw_rows"]), ("raw_columns", len(raw.columns)),
+            ("fact_rows", counts["fact_orders"]), ("customer_rows", counts.get("dim_customers", 0)),
+            ("product_rows", counts.get("dim_products", 0)), ("geography_rows", counts.get("dim_geography", 0)),
+            ("region_view_rows", views["vw_revenue_by_region"]),
+            ("top_products_view_rows", views["vw_top_products"])]
+    return warehouse.spark.createDataFrame(rows, "item string, value bigint")
+
+
 def refresh_star(spark: SparkSession, raw: DataFrame, warehouse: SalesWarehouse) -> Star:
     """Clean ``raw`` into the fact (partitioned by year), derive the dimensions from the
     written fact, and publish them with the four report views. Every table is replaced."""
+    extracted = Observation("raw_rows")
+    raw = raw.observe(extracted, F.count(F.lit(1)).alias("rows"))
     warehouse.publish(build_fact(raw), "fact_orders", partition_by="year")
+    warehouse.written_rows["raw_rows"] = extracted.get["rows"]
     fact = warehouse.fact()
     dims = {}
     for name, build in (("dim_customers", dim_customers), ("dim_products", dim_products),
@@ -90,7 +106,7 @@ def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehous
     """Full refresh from the landed order lines in ``source``; logs and returns the row-count audit."""
     raw = read_table(spark, source, "order_lines")
     star = refresh_star(spark, raw, warehouse)
-    audit = row_count_audit(raw, warehouse)
+    audit = refreshed_audit(raw, warehouse)
     for row in audit.collect():
         log.info("  %s: %s", row["item"], row["value"])
     return star, audit
@@ -101,7 +117,7 @@ def csv_refresh(spark: SparkSession, path: str, warehouse: SalesWarehouse) -> tu
     from tillroll.sources.sales_csv import read_sales_csv
     raw = read_sales_csv(spark, path)
     star = refresh_star(spark, raw, warehouse)
-    audit = row_count_audit(raw, warehouse)
+    audit = refreshed_audit(raw, warehouse)
     for row in audit.collect():
         log.info("  %s: %s", row["item"], row["value"])
     return star, audit

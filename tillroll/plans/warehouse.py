@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.fact import PRODUCT_COLUMNS
 
@@ -20,16 +21,16 @@ VIEW_SQL = {
     "vw_revenue_by_region": """
 SELECT region, CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS total_sales,
        CAST(ROUND(SUM(profit), 2) AS DOUBLE) AS total_profit, COUNT(DISTINCT order_id) AS order_count
-FROM {db}.fact_orders GROUP BY region ORDER BY total_sales DESC, region ASC NULLS FIRST""",
+FROM {fact} GROUP BY region ORDER BY total_sales DESC, region ASC NULLS FIRST""",
     "vw_mom_growth": """
 SELECT year_month, CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS monthly_sales,
        CAST(ROUND(SUM(profit), 2) AS DOUBLE) AS monthly_profit, COUNT(DISTINCT order_id) AS orders
-FROM {db}.fact_orders GROUP BY year_month ORDER BY year_month""",
+FROM {fact} GROUP BY year_month ORDER BY year_month""",
     "vw_top_products": """
 WITH f AS (SELECT product_name, SUM(sales) AS s, SUM(profit) AS p, SUM(quantity) AS q
-           FROM {db}.fact_orders GROUP BY product_name),
+           FROM {fact} GROUP BY product_name),
      d AS (SELECT product_name, COUNT(*) AS k, MIN(STRUCT(category, sub_category)) AS pair
-           FROM {db}.dim_products WHERE product_name IS NOT NULL GROUP BY product_name)
+           FROM {products} WHERE product_name IS NOT NULL GROUP BY product_name)
 SELECT f.product_name, d.pair.category AS category, d.pair.sub_category AS sub_category,
        CAST(ROUND(f.s * COALESCE(d.k, 1), 2) AS DOUBLE) AS total_sales,
        CAST(ROUND(f.p * COALESCE(d.k, 1), 2) AS DOUBLE) AS total_profit,
@@ -41,7 +42,7 @@ SELECT segment, COUNT(DISTINCT customer_id) AS customer_count,
        CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS total_sales,
        CAST(ROUND(AVG(sales), 2) AS DOUBLE) AS avg_order_value,
        CAST(ROUND(SUM(profit), 2) AS DOUBLE) AS total_profit
-FROM {db}.fact_orders GROUP BY segment""",
+FROM {fact} GROUP BY segment""",
 }
 
 STAR_TABLES = ("fact_orders", "dim_customers", "dim_products", "dim_geography")
@@ -58,6 +59,7 @@ class SalesWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.written_rows: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def name(self, table: str) -> str:
@@ -67,12 +69,18 @@ class SalesWarehouse:
         return f"{self.root}/{table}/load-{uuid.uuid4().hex[:12]}"
 
     def publish(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` as a new load of ``table`` and point the catalog table at it."""
+        """Write ``df`` as a new load of ``table`` and point the catalog table at it.
+
+        The row count is observed during the write (no second pass) and kept
+        in ``written_rows``.
+        """
         location = self.new_location(table)
-        writer = df.write.mode("errorifexists")
+        observed = Observation(f"rows_{table}")
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(location)
+        self.written_rows[table] = observed.get["rows"]
         self.register(table, df, location, partition_by)
         return self.table(table, df.columns)
 
@@ -94,7 +102,8 @@ class SalesWarehouse:
     def publish_views(self) -> None:
         """Create or replace the four report views over the published tables."""
         for view, sql in VIEW_SQL.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {sql.format(db=f'`{self.database}`')}")
+            text = sql.format(fact=self.name("fact_orders"), products=self.name("dim_products"))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {text}")
 
     def fact(self) -> DataFrame:
         """The fact table with year back in front of month (partition columns are read last)."""
@@ -105,3 +114,15 @@ class SalesWarehouse:
 
     def products(self) -> DataFrame:
         return self.table("dim_products", list(PRODUCT_COLUMNS))
+
+
+def register_session_views(spark: SparkSession, fact: DataFrame, products: DataFrame) -> None:
+    """The four report views as session (temporary) views over unpublished frames.
+
+    Lets a dashboard read the views by name without writing the star first.
+    """
+    fact.createOrReplaceTempView("session_fact_orders")
+    products.createOrReplaceTempView("session_dim_products")
+    for view, sql in VIEW_SQL.items():
+        text = sql.format(fact="session_fact_orders", products="session_dim_products")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {text}")
