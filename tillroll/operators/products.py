@@ -46,11 +46,11 @@ def product_pair_counts(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")) \
         .where(F.col("_orders") >= min_orders).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    a, b = kept.alias("a"), kept.alias("b")
+    pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
     return (
-        a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+        pairs.groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
+        .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
 
