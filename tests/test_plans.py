@@ -85,3 +85,26 @@ def test_count_below_is_exact(spark):
 def test_fact_keeps_every_row(spark):
     raw = read_table(spark, SMALL, "order_lines")
     assert jobs.load_fact(spark, SMALL).count() == raw.count()
+
+
+def test_scale_settings_grow_with_input():
+    from tillroll.session import scale_settings
+    small = scale_settings(10 * 1024 ** 2)
+    huge = scale_settings(100 * 1024 ** 4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert 200 < int(huge["spark.sql.shuffle.partitions"]) <= 200_000
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_daily_job_exit_code(spark, tmp_path):
+    from tillroll.plans import star as star_jobs
+    from tillroll.session import scale_settings
+    saved = {k: spark.conf.get(k, None) for k in scale_settings(0)}
+    try:
+        assert star_jobs.main([SMALL, str(tmp_path / "w"), "--database", "daily_cli"]) == 1
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -24,6 +24,7 @@ from tillroll.operators.fact import (
 from tillroll.operators.quality import QualityGateError, enabled_rules, evaluate_rules, gate_summary
 from tillroll.operators.reports import REPORT_VIEWS
 from tillroll.plans.warehouse import STAR_TABLES, SalesWarehouse
+from tillroll.session import apply_settings, input_bytes, scale_settings
 from tillroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -163,6 +164,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s  %(levelname)s  %(message)s")
     spark = SparkSession.builder.appName("sales-star-daily").getOrCreate()
+    cores = spark.sparkContext.defaultParallelism
+    apply_settings(spark, scale_settings(input_bytes(spark, args.source), cores))
     verdict = daily_run(spark, args.source, SalesWarehouse(spark, args.warehouse, args.database)).first()
     return 0 if verdict["status"] == "SUCCESS" else 1
 
