@@ -25,7 +25,7 @@ from tillroll.operators.quality import QualityGateError, enabled_rules, evaluate
 from tillroll.operators.reports import REPORT_VIEWS
 from tillroll.plans.warehouse import STAR_TABLES, SalesWarehouse
 from tillroll.session import apply_settings, input_bytes, scale_settings
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_landed, read_table
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,7 @@ def refresh_star(spark: SparkSession, raw: DataFrame, warehouse: SalesWarehouse)
 
 def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
     """Full refresh from the landed order lines in ``source``; logs and returns the row-count audit."""
-    raw = read_table(spark, source, "order_lines")
+    raw = read_landed(spark, source, "order_lines")
     star = refresh_star(spark, raw, warehouse)
     audit = refreshed_audit(raw, warehouse)
     for row in audit.collect():
