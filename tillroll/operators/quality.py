@@ -65,6 +65,9 @@ def _resolve(df: DataFrame, column: str | None) -> str | None:
     return by_lower.get(column.lower())
 
 
+_ERROR = object()
+
+
 def evaluate_rules(spark: SparkSession, rules: list[Mapping], relations: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> DataFrame:
     """Run every rule against its relation and report value and verdict.
 
@@ -124,9 +127,6 @@ def evaluate_rules(spark: SparkSession, rules: list[Mapping], relations: Mapping
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-_ERROR = object()
-
-
 def _verdict(value: float | None, rule: Mapping) -> str:
     if value is None:
         return "FAIL"

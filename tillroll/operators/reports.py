@@ -221,6 +221,18 @@ def order_value_by_segment(fact: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_category(fact: DataFrame) -> DataFrame:
+    """Per category: lines, returned lines (negative sales), their value and the return rate."""
+    returned = F.col("sales") < 0
+    return (
+        fact.groupBy("category")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(returned).alias("return_lines"),
+             F.sum(F.when(returned, -F.col("sales")).otherwise(F.lit(0).cast("decimal(18,4)"))).alias("_returned"))
+        .select("category", "lines", "return_lines", round_money("_returned").alias("returned_sales"),
+                round_money(F.col("return_lines").cast("decimal(20,0)") * 100 / F.col("lines")).alias("return_rate_pct"))
+    )
+
+
 # DuckDB SQL for the reports above, over a view named order_lines.
 _over_fact = over_fact
 
@@ -318,3 +330,9 @@ ORDER_VALUE_BY_SEGMENT_SQL = _over_fact("""
 SELECT segment, COUNT(DISTINCT order_id) AS orders, CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS order_sales,
        CAST(ROUND(SUM(sales) / COUNT(DISTINCT order_id), 2) AS DOUBLE) AS avg_order_value
 FROM fact_orders WHERE order_id IS NOT NULL GROUP BY segment""")
+
+RETURNS_BY_CATEGORY_SQL = _over_fact("""
+SELECT category, COUNT(*) AS lines, CAST(COUNT(*) FILTER (WHERE sales < 0) AS BIGINT) AS return_lines,
+       CAST(ROUND(SUM(CASE WHEN sales < 0 THEN -sales ELSE 0 END), 2) AS DOUBLE) AS returned_sales,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE sales < 0) AS DECIMAL(20,0)) * 100 / COUNT(*), 2) AS DOUBLE) AS return_rate_pct
+FROM fact_orders GROUP BY category""")

@@ -80,6 +80,10 @@ def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.loss_making_products(load_fact(spark, folder))
 
 
+def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.returns_by_category(load_fact(spark, folder))
+
+
 def order_value_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_value_by_segment(load_fact(spark, folder))
 
