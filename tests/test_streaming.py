@@ -45,7 +45,7 @@ def test_live_reports_equal_batch_reports(spark, tmp_path):
     month = line_stream.monthly_sales_report(spark, f"{root}/month")
     for _ in land_halves(spark, "order_lines", "loaded_at", f"{root}/landing"):
         lines = line_stream.order_lines_stream(spark, f"{root}/landing", files_per_batch=2)
-        run_until_done([region.start(lines, f"{root}/cp/region"), month.start(lines, f"{root}/cp/month")])
+        run_until_done(region.start(lines, f"{root}/cp/region") + month.start(lines, f"{root}/cp/month"))
     fact = build_fact(spark.read.parquet(f"{SMALL}/order_lines.parquet"))
     assert bag(region.report().collect()) == bag(revenue_by_region(fact).collect())
     assert bag(month.report().collect()) == bag(monthly_sales(fact).collect())
@@ -55,9 +55,10 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     root = str(tmp_path)
     report = line_stream.region_revenue_report(spark, f"{root}/region")
     batch = spark.read.parquet(f"{SMALL}/order_lines.parquet")
-    report.apply_batch(batch, 0)
-    report.apply_batch(batch, 0)
-    assert bag(report.report().collect()) == bag(revenue_by_region(build_fact(batch)).collect())
+    report.apply_sums(batch, 0)
+    report.apply_sums(batch, 0)
+    want = revenue_by_region(build_fact(batch)).select("region", "total_sales", "total_profit")
+    assert bag(report.report().select("region", "total_sales", "total_profit").collect()) == bag(want.collect())
 
 
 def test_export_files_stream(spark, tmp_path):

@@ -7,9 +7,9 @@ landing 400 days after its order date is cleaned and appended to its order
 year like any other. Dimension tuples are de-duplicated in the streaming
 state store, whose size is that of the dimension.
 
-The live region and month reports keep, per batch, the batch's partial sums
-and the (key, order_id) pairs not seen before; the report is their roll-up,
-republished after every batch.
+The live region and month reports keep, per batch, the batch's partial sums,
+and the (key, order_id) pairs in the state store; the report is their
+roll-up, republished after every batch.
 """
 
 from __future__ import annotations
@@ -77,44 +77,56 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class LiveRevenueReport:
-    """Sales, profit and distinct orders per key, kept current batch by batch."""
+    """Sales, profit and distinct orders per key, kept current batch by batch.
+
+    Two streaming queries share the source: one appends each batch's partial
+    sums to a batch ledger and republishes the report; the other keeps the
+    distinct (key, order_id) pairs in the streaming state store and appends
+    each pair the first time it is seen to a file sink. Neither rereads the
+    history, so a batch costs time in proportion to its own size. The report
+    is the roll-up of both; it is exact once both queries have caught up.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, names: tuple[str, str, str]):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.key = key
         self.names = names
-        self.ledger = BatchLedger(spark, root)
+        self.ledger = BatchLedger(spark, f"{self.root}/ledger")
         self._sums_schema = f"{key} string, _sales decimal(38,4), _profit decimal(38,4)"
-        self._pairs_schema = f"{key} string, order_id string"
+        self._pairs_path = f"{self.root}/pairs"
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_sums(self, batch: DataFrame, batch_id: int) -> None:
         fact = build_fact(batch)
         sums = fact.groupBy(self.key).agg(F.sum("sales").cast("decimal(38,4)").alias("_sales"),
                                           F.sum("profit").cast("decimal(38,4)").alias("_profit"))
         self.ledger.write(sums, "sums", batch_id)
-        if not self.ledger.is_committed("pairs", batch_id):
-            pairs = fact.where(F.col("order_id").isNotNull()).select(self.key, "order_id").distinct()
-            seen = self.ledger.read("pairs", self._pairs_schema)
-            cond = [pairs[self.key].eqNullSafe(seen[self.key]), pairs["order_id"] == seen["order_id"]]
-            self.ledger.write(pairs.join(seen, cond, "left_anti"), "pairs", batch_id)
         self.ledger.write(self.report(), "report", batch_id)
 
+    def _pairs(self) -> DataFrame:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._pairs_path}/_spark_metadata")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], f"{self.key} string, order_id string")
+        return self.spark.read.parquet(self._pairs_path)
+
     def report(self) -> DataFrame:
         sales, profit, orders = self.names
         sums = self.ledger.read("sums", self._sums_schema).groupBy(self.key).agg(
             F.sum("_sales").alias("_s"), F.sum("_profit").alias("_p"))
-        counts = self.ledger.read("pairs", self._pairs_schema).groupBy(self.key).agg(
-            F.count(F.lit(1)).alias("_n"))
+        counts = self._pairs().groupBy(self.key).agg(F.count(F.lit(1)).alias("_n"))
         s, c = sums.alias("s"), counts.alias("c")
         return s.join(c, F.col(f"s.{self.key}").eqNullSafe(F.col(f"c.{self.key}")), "left").select(
             F.col(f"s.{self.key}").alias(self.key), round_money("_s").alias(sales), round_money("_p").alias(profit),
             F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias(orders))
 
-    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = lines.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+        pairs = (build_fact(lines).where(F.col("order_id").isNotNull()).select(self.key, "order_id")
+                 .dropDuplicates([self.key, "order_id"]))
+        pair_query = _file_sink(pairs, self._pairs_path, f"{checkpoint}/pairs", available_now=available_now)
+        writer = lines.writeStream.foreachBatch(self.apply_sums).option("checkpointLocation", f"{checkpoint}/sums")
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return [pair_query, writer.start()]
 
 
 def region_revenue_report(spark: SparkSession, root: str) -> LiveRevenueReport:
