@@ -1,11 +1,12 @@
 """Restatements applied to the published fact as they arrive.
 
-Each micro-batch of changes is added to a change ledger; the row_ids it
-touches are then recomputed from the landed fact and every change seen so
-far for them (latest by changed_at, then change_id), and their year
-partitions are swapped in. Arrival order therefore does not matter, a
-re-sent change has no further effect, and a replayed batch recomputes the
-same rows.
+The change stream is reduced in the streaming state store to one summary
+per row_id (latest action and latest value per field, by changed_at then
+change_id); in update mode each micro-batch delivers the summaries of the
+row_ids it touched. Those rows are recomputed from the landed fact and the
+summary and their year partitions are swapped in. Arrival order therefore
+does not matter, a re-sent change has no further effect, a replayed batch
+recomputes the same rows, and no batch rereads earlier changes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.corrections import change_summary
 from tillroll.plans.restatements import rewrite_rows
 from tillroll.plans.warehouse import SalesWarehouse
 from tillroll.streaming.ledger import BatchLedger
@@ -37,21 +39,21 @@ class CorrectionsMerger:
     def collapse_repeats(self) -> None:
         """Keep repeated fact rows once (idempotent; run before the stream starts)."""
         repeated = self.base.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        rewrite_rows(self.warehouse, self.base, self.ledger.read("changes", LINE_CORRECTIONS_SCHEMA), repeated)
+        no_changes = self.spark.createDataFrame([], LINE_CORRECTIONS_SCHEMA)
+        rewrite_rows(self.warehouse, self.base, no_changes, repeated)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.write(batch, "changes", batch_id)
+    def apply_batch(self, summaries: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed("merged", batch_id):
             return
-        changes = self.ledger.read("changes", LINE_CORRECTIONS_SCHEMA)
-        touched = self.spark.read.schema(LINE_CORRECTIONS_SCHEMA).parquet(
-            *[p for p in self.ledger.committed_paths("changes") if f"batch={batch_id:012d}" in p]).select("row_id")
-        rewritten = rewrite_rows(self.warehouse, self.base, changes, touched)
+        summaries = summaries.checkpoint()
+        rewritten = rewrite_rows(self.warehouse, self.base, None, summaries.select("row_id"), summary=summaries)
         self.ledger.write(self.spark.createDataFrame([(batch_id, rewritten)], "batch_id long, partitions long"),
                           "merged", batch_id)
 
     def start(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = changes.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
+        summaries = change_summary(changes, dedupe=False)
+        writer = (summaries.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+                  .option("checkpointLocation", checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
