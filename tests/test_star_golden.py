@@ -219,3 +219,12 @@ def test_checks_one_short_of_threshold(spark):
     assert evaluate_rules(spark, rule, {"fact_orders": rows}).first()["status"] == "FAIL"
     more = rows.unionByName(spark.range(1).select(F.lit(1).cast("decimal(18,4)").alias("sales")))
     assert evaluate_rules(spark, rule, {"fact_orders": more}).first()["status"] == "PASS"
+
+
+def test_default_rules(spark, star):
+    from tillroll.operators.quality import default_rules
+    warehouse, _, _, path = star
+    report = star_jobs.validate_star(spark, default_rules(spark), warehouse)
+    assert {r["rule_id"]: r["status"] for r in report.collect() if r["status"] != "PASS"} == {13: "FAIL", 21: "FAIL"}
+    raw = star_jobs.raw_checks(spark, read_sales_csv(spark, path), default_rules(spark))
+    assert {r["rule_id"]: r["status"] for r in raw.collect()} == {1: "PASS", 2: "PASS", 3: "PASS", 4: "FAIL"}

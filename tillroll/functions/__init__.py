@@ -6,6 +6,7 @@ from tillroll.functions.cleaning import (
     MONEY,
     NA_TOKENS,
     is_usable_date_text,
+    iso_date,
     is_usable_measure_text,
     normalize_header,
     normalize_header_name,
@@ -24,6 +25,7 @@ __all__ = [
     "NA_TOKENS",
     "count_label",
     "is_usable_date_text",
+    "iso_date",
     "is_usable_measure_text",
     "money_label",
     "normalize_header",

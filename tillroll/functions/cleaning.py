@@ -87,6 +87,11 @@ def year_month(order_date: str | Column) -> Column:
     return F.coalesce(F.date_format(_col(order_date), "yyyy-MM"), F.lit("NaT"))
 
 
+def iso_date(c: str | Column) -> Column:
+    """A date rendered as yyyy-MM-dd text; NULL stays NULL (for text exports)."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
 def round_money(c: str | Column) -> Column:
     """Exact decimal rounded half-up to cents, returned as double."""
     return F.round(_col(c), 2).cast("double")

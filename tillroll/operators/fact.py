@@ -75,13 +75,16 @@ def build_fact(raw: DataFrame) -> DataFrame:
     year, month and year_month (NaT for a missing order date) are appended.
     """
     fact = raw.select(*[_clean_column(raw, name) for name in raw.columns])
-    if "order_date" in fact.columns:
-        fact = fact.withColumns({
-            "year": F.year("order_date").cast("long"),
-            "month": F.month("order_date").cast("long"),
-            "year_month": year_month("order_date"),
-        })
-    return fact
+    return add_calendar(fact) if "order_date" in fact.columns else fact
+
+
+def add_calendar(df: DataFrame) -> DataFrame:
+    """Append year and month of order_date (NULL when it is NULL) and year_month (NaT then)."""
+    return df.withColumns({
+        "year": F.year("order_date").cast("long"),
+        "month": F.month("order_date").cast("long"),
+        "year_month": year_month("order_date"),
+    })
 
 
 def dim_customers(fact: DataFrame) -> DataFrame:

@@ -136,6 +136,35 @@ def _verdict(value: float | None, rule: Mapping) -> str:
     return "PASS" if cmp(value, float(rule["threshold"])) else "FAIL"
 
 
+# The standard checks: four on the raw lines before a load and eleven on the
+# published star after it, as (rule_id, stage, relation, metric, column,
+# comparator, threshold, description).
+DEFAULT_RULES = [
+    (1, "raw", "order_lines", "row_count", None, ">", 0.0, "Source has rows"),
+    (2, "raw", "order_lines", "has_column", "sales", "==", 1.0, "Source has a sales column"),
+    (3, "raw", "order_lines", "null_count", "sales", "==", 0.0, "No missing raw sales"),
+    (4, "raw", "order_lines", "negative_or_bad_count", "sales", "==", 0.0, "Raw sales at least zero"),
+    (11, "post_load", "fact_orders", "row_count", None, ">", 0.0, "fact_orders has rows"),
+    (12, "post_load", "fact_orders", "null_count", "sales", "==", 0.0, "No null sales"),
+    (13, "post_load", "fact_orders", "null_count", "order_date", "==", 0.0, "No null order_date"),
+    (14, "post_load", "dim_customers", "row_count", None, ">", 0.0, "dim_customers has rows"),
+    (15, "post_load", "dim_products", "row_count", None, ">", 0.0, "dim_products has rows"),
+    (16, "post_load", "vw_revenue_by_region", "row_count", None, ">", 0.0, "vw_revenue_by_region has rows"),
+    (17, "post_load", "vw_mom_growth", "row_count", None, ">", 0.0, "vw_mom_growth has rows"),
+    (18, "post_load", "vw_top_products", "row_count", None, ">", 0.0, "vw_top_products has rows"),
+    (19, "post_load", "vw_customer_segments", "row_count", None, ">", 0.0, "vw_customer_segments has rows"),
+    (20, "post_load", "fact_orders", "sum", "sales", ">", 0.0, "Total sales positive"),
+    (21, "post_load", "fact_orders", "row_count", None, ">=", 1000.0, "Row count >= 1000"),
+]
+RULE_SCHEMA = ("rule_id bigint, stage string, relation string, metric string, column_name string, "
+               "comparator string, threshold double, description string, enabled boolean")
+
+
+def default_rules(spark: SparkSession) -> DataFrame:
+    """DEFAULT_RULES as a rule table, all enabled."""
+    return spark.createDataFrame([r + (True,) for r in DEFAULT_RULES], RULE_SCHEMA)
+
+
 def enabled_rules(rules: DataFrame, stage: str) -> list[dict]:
     """The enabled rules of one stage, in rule order (a short control list)."""
     rows = rules.where(F.col("enabled") & (F.col("stage") == stage)).orderBy("rule_id").collect()

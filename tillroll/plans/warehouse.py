@@ -126,3 +126,8 @@ def register_session_views(spark: SparkSession, fact: DataFrame, products: DataF
     for view, sql in VIEW_SQL.items():
         text = sql.format(fact="session_fact_orders", products="session_dim_products")
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {text}")
+
+
+def read_report(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """A published report view or table by name, as a dashboard or BI tool reads it."""
+    return spark.table(f"`{database}`.`{name}`" if database else name)
