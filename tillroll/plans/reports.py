@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import approx, customers, dashboard, products, quality, reports, timeseries
 from tillroll.operators.fact import build_fact, clean_text_columns, dim_customers, dim_geography, dim_products, join_products
 from tillroll.plans.warehouse import SalesWarehouse, register_session_views
-from tillroll.sources.tables import read_landed, read_table
+from tillroll.sources.tables import read_table
 
 
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "order_lines")
+    """The landed order lines as scanned: a report aggregates right after the
+    scan, so spreading a small table first would only add a shuffle."""
+    return read_table(spark, folder, "order_lines")
 
 
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
