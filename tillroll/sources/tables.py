@@ -21,8 +21,12 @@ def spread(df: DataFrame) -> DataFrame:
     cleaned by a few tasks; a large table already splits into many more
     partitions than cores and is returned unchanged (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
