@@ -189,3 +189,89 @@ def _row_count_audit_sql() -> str:
 
 
 ROW_COUNT_AUDIT_SQL = _row_count_audit_sql()
+
+
+# DuckDB SQL for the rule-driven checks, over views named order_lines and check_rules.
+def _checks_sql(stage: str) -> str:
+    from tillroll.operators.fact import (
+        BUSINESS_COLUMNS, CUSTOMER_COLUMNS, DIM_CUSTOMERS_SQL, DIM_GEOGRAPHY_SQL, DIM_PRODUCTS_SQL,
+        FACT_ORDERS_SQL, GEOGRAPHY_COLUMNS, PRODUCT_COLUMNS, _sql_measure_or_null, _sql_null_tokens,
+    )
+    from tillroll.operators.reports import (
+        CUSTOMER_SEGMENTS_SQL, MONTHLY_SALES_SQL, REVENUE_BY_REGION_SQL, TOP_PRODUCTS_SQL,
+    )
+
+    landed = ("row_id",) + BUSINESS_COLUMNS + ("loaded_at",)
+    if stage == "raw":
+        text = [c for c in landed if c not in ("row_id", "loaded_at")]
+        raw_sql = "SELECT " + ", ".join(
+            _sql_null_tokens(c) + f" AS {c}" if c in text else c for c in landed) + " FROM order_lines"
+        relations = {"order_lines": (raw_sql, landed, ("row_id",))}
+    else:
+        fact_cols = landed + ("year", "month", "year_month")
+        relations = {
+            "fact_orders": (FACT_ORDERS_SQL, fact_cols, ("row_id", "sales", "quantity", "discount", "profit", "year", "month")),
+            "dim_customers": (DIM_CUSTOMERS_SQL, CUSTOMER_COLUMNS, ()),
+            "dim_products": (DIM_PRODUCTS_SQL, PRODUCT_COLUMNS, ()),
+            "dim_geography": (DIM_GEOGRAPHY_SQL, GEOGRAPHY_COLUMNS, ()),
+            "vw_revenue_by_region": (REVENUE_BY_REGION_SQL, ("region", "total_sales", "total_profit", "order_count"),
+                                     ("total_sales", "total_profit", "order_count")),
+            "vw_mom_growth": (MONTHLY_SALES_SQL, ("year_month", "monthly_sales", "monthly_profit", "orders"),
+                              ("monthly_sales", "monthly_profit", "orders")),
+            "vw_top_products": (TOP_PRODUCTS_SQL, ("product_name", "category", "sub_category", "total_sales",
+                                                   "total_profit", "units_sold"),
+                                ("total_sales", "total_profit", "units_sold")),
+            "vw_customer_segments": (CUSTOMER_SEGMENTS_SQL, ("segment", "customer_count", "total_sales",
+                                                             "avg_order_value", "total_profit"),
+                                     ("customer_count", "total_sales", "avg_order_value", "total_profit")),
+        }
+    ctes, metrics = [], []
+    for i, (rel, (sql, cols, numeric)) in enumerate(relations.items()):
+        ctes.append(f"rel{i} AS ({sql})")
+        metrics.append(f"SELECT '{rel}' AS relation, 'row_count' AS metric, NULL AS lc, CAST(COUNT(*) AS DOUBLE) AS v FROM rel{i}")
+        for c in cols:
+            text = f"CAST({c} AS VARCHAR)"
+            usable = f"({_sql_measure_or_null(text)}) IS NOT NULL AND TRY_CAST(trim({text}) AS DECIMAL(38,10)) >= 0"
+            metrics.append(f"SELECT '{rel}', 'null_count', '{c}', CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) FROM rel{i}")
+            metrics.append(f"SELECT '{rel}', 'negative_or_bad_count', '{c}', "
+                           f"CAST(COUNT(*) FILTER (WHERE NOT COALESCE({usable}, false)) AS DOUBLE) FROM rel{i}")
+            metrics.append(f"SELECT '{rel}', 'has_column', '{c}', 1.0")
+        for c in numeric:
+            metrics.append(f"SELECT '{rel}', 'sum', '{c}', CAST(SUM({c}) AS DOUBLE) FROM rel{i}")
+    names = ", ".join(f"('{r}')" for r in relations)
+    return f"""
+WITH {", ".join(ctes)},
+metrics AS ({" UNION ALL ".join(metrics)}),
+known AS (SELECT * FROM (VALUES {names}) t(relation)),
+r AS (SELECT * FROM check_rules WHERE enabled AND stage = '{stage}'),
+j AS (SELECT r.*,
+             r.relation IN (SELECT relation FROM known) AS rel_ok,
+             r.column_name IS NULL OR EXISTS (SELECT 1 FROM metrics k WHERE k.metric = 'has_column'
+                 AND k.relation = r.relation AND k.lc = lower(r.column_name)) AS col_ok,
+             (SELECT MAX(m.v) FROM metrics m WHERE m.relation = r.relation AND m.metric = r.metric
+                 AND m.lc IS NOT DISTINCT FROM lower(r.column_name)) AS mv
+      FROM r),
+v AS (SELECT rule_id, description, comparator, threshold, metric, rel_ok, col_ok,
+             CASE WHEN NOT rel_ok THEN NULL WHEN metric = 'has_column' THEN CASE WHEN col_ok THEN 1.0 ELSE 0.0 END
+                  WHEN NOT col_ok THEN NULL ELSE mv END AS value
+      FROM j)
+SELECT rule_id, description, value,
+       CASE WHEN NOT rel_ok OR (metric <> 'has_column' AND NOT col_ok) THEN 'ERROR'
+            WHEN value IS NULL THEN 'FAIL'
+            WHEN comparator NOT IN ('>', '>=', '==', '<=', '<', '!=') THEN 'ERROR'
+            WHEN CASE comparator WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold
+                      WHEN '==' THEN value = threshold WHEN '<=' THEN value <= threshold
+                      WHEN '<' THEN value < threshold ELSE value <> threshold END THEN 'PASS'
+            ELSE 'FAIL' END AS status
+FROM v"""
+
+
+RAW_SALES_CHECKS_SQL = _checks_sql("raw")
+STAR_VALIDATION_RUN_SQL = _checks_sql("post_load")
+DAILY_REFRESH_AND_GATE_SQL = f"""
+WITH c AS ({STAR_VALIDATION_RUN_SQL})
+SELECT (SELECT COUNT(*) FROM order_lines) AS fact_rows,
+       CAST(COUNT(*) FILTER (WHERE status = 'PASS') AS BIGINT) AS checks_passed,
+       CAST(COUNT(*) FILTER (WHERE status <> 'PASS') AS BIGINT) AS checks_failed,
+       CASE WHEN COUNT(*) FILTER (WHERE status <> 'PASS') = 0 THEN 'SUCCESS' ELSE 'FAILED' END AS status
+FROM c"""
