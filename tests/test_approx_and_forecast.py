@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import approx, products, timeseries
 from tillroll.operators.fact import build_fact
 
-from tests.conftest import ODD, SMALL
+from tests.conftest import ODD
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ and results do not depend on the number of shuffle partitions."""
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import dashboard, reports
+from tillroll.operators import dashboard
 from tillroll.operators.ranking import count_below
 from tillroll.plans import reports as jobs
 from tillroll.plans.star import refresh_star

@@ -1,6 +1,5 @@
 """Streaming jobs on files landed by the test, stopped and restarted midway."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.fact import build_fact, dim_customers
