@@ -60,7 +60,7 @@ class SalesWarehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.written_rows: dict[str, int] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
