@@ -108,3 +108,17 @@ def test_daily_job_exit_code(spark, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_top_products_equals_the_literal_join(spark):
+    from tillroll.functions.cleaning import round_money
+    from tillroll.operators.fact import dim_products, join_products
+    from tillroll.operators.reports import product_totals
+    fact = jobs.load_fact(spark, SMALL)
+    joined = join_products(fact, dim_products(fact))
+    literal = joined.groupBy("product_name").agg(
+        F.min(F.struct("category", "sub_category")).alias("pair"),
+        round_money(F.sum("sales")).alias("total_sales"), round_money(F.sum("profit")).alias("total_profit"),
+        F.sum("quantity").cast("double").alias("units_sold"),
+    ).select("product_name", "pair.category", "pair.sub_category", "total_sales", "total_profit", "units_sold")
+    assert bag(product_totals(fact).collect()) == bag(literal.collect())
