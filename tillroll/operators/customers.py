@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
-from tillroll.operators.fact import over_fact
+from tillroll.operators.fact import over_fact, sql_cents_div
 from tillroll.operators.dashboard import rank_within
 from tillroll.operators.ranking import count_below, score, score_cuts
 from tillroll.operators.timeseries import month_index
@@ -84,6 +84,29 @@ def rfm_scores(fact: DataFrame, parts: int = 5) -> DataFrame:
     )
 
 
+def lifetime_value(fact: DataFrame, horizon_months: int = 12) -> DataFrame:
+    """Per customer with dated lines: orders, sales, mean order value, tenure and a projection.
+
+    tenure_months counts calendar months from the first to the last order
+    month, both included; the projection is sales per tenure month times
+    ``horizon_months`` (mean order value times orders per month).
+    """
+    per_customer = (
+        fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.countDistinct("order_id").alias("orders"), F.sum("sales").alias("_s"),
+             F.min(month_index()).alias("_first"), F.max(month_index()).alias("_last"))
+        .withColumn("tenure_months", (F.col("_last") - F.col("_first") + 1).cast("long"))
+    )
+    return per_customer.select(
+        "customer_id", "orders", round_money("_s").alias("total_sales"),
+        round_money(F.try_divide(F.col("_s"), F.col("orders"))).alias("avg_order_value"),
+        "tenure_months",
+        F.round(F.col("orders") / F.col("tenure_months"), 4).cast("double").alias("orders_per_month"),
+        round_money(F.col("_s") * horizon_months / F.col("tenure_months")).alias(f"projected_{horizon_months}m_value"),
+    )
+
+
 def sales_concentration(fact: DataFrame, n: int = 10) -> DataFrame:
     """The n largest customers by sales and their share of all sales (NULL customers in the total)."""
     total = fact.select(F.sum("sales")).scalar()
@@ -170,3 +193,13 @@ TOP_CUSTOMERS_PER_SEGMENT_SQL = over_fact("""
 r AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY s DESC, customer_id) AS rk FROM t)
 SELECT segment, CAST(rk AS INTEGER) AS rank, customer_id, CAST(ROUND(s, 2) AS DOUBLE) AS total_sales, orders
 FROM r WHERE rk <= 10""")
+
+CUSTOMER_LIFETIME_VALUE_SQL = over_fact(f"""
+, c AS (SELECT customer_id, COUNT(DISTINCT order_id) AS orders, SUM(sales) AS s,
+               MAX(year * 12 + month - 1) - MIN(year * 12 + month - 1) + 1 AS tenure
+        FROM fact_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, orders, CAST(ROUND(s, 2) AS DOUBLE) AS total_sales,
+       CASE WHEN orders = 0 THEN NULL ELSE {sql_cents_div("s", "orders")} END AS avg_order_value,
+       CAST(tenure AS BIGINT) AS tenure_months, CAST(ROUND(orders / tenure, 4) AS DOUBLE) AS orders_per_month,
+       {sql_cents_div("s * 12", "tenure")} AS projected_12m_value
+FROM c""")

@@ -167,6 +167,13 @@ FACT_ORDERS_SQL = _sql_fact_select("order_lines", ("row_id",), ("loaded_at",))
 
 
 
+def sql_cents_div(num: str, den: str) -> str:
+    """DuckDB: ``num`` (at most four decimals) divided by a positive whole ``den``,
+    rounded half-up to cents exactly (DuckDB would divide decimals as doubles)."""
+    units = f"CAST(({num}) * 10000 AS HUGEINT)"
+    return (f"CAST(sign({units}) * ((abs({units}) * 2 + ({den}) * 100) // (({den}) * 200)) AS DOUBLE) / 100")
+
+
 def over_fact(body: str) -> str:
     """DuckDB SQL ``body`` run over the fact, which it names fact_orders."""
     return f"WITH fact_orders AS ({FACT_ORDERS_SQL}) {body}"

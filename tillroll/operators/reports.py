@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
-from tillroll.operators.fact import dim_products, over_fact
+from tillroll.operators.fact import dim_products, over_fact, sql_cents_div
 
 REPORT_VIEWS = ("vw_revenue_by_region", "vw_mom_growth", "vw_top_products", "vw_customer_segments")
 
@@ -268,10 +268,10 @@ ORDER BY total_sales DESC, f.product_name ASC NULLS FIRST LIMIT 50""")
 TOP_PRODUCTS_SQL = _top_products_sql(True)
 TOP_PRODUCTS_TRUE_REVENUE_SQL = _top_products_sql(False)
 
-CUSTOMER_SEGMENTS_SQL = _over_fact("""
+CUSTOMER_SEGMENTS_SQL = _over_fact(f"""
 SELECT segment, COUNT(DISTINCT customer_id) AS customer_count,
        CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS total_sales,
-       CAST(ROUND(SUM(sales) / COUNT(*), 2) AS DOUBLE) AS avg_order_value,
+       {sql_cents_div("SUM(sales)", "COUNT(*)")} AS avg_order_value,
        CAST(ROUND(SUM(profit), 2) AS DOUBLE) AS total_profit
 FROM fact_orders GROUP BY segment""")
 
@@ -326,9 +326,9 @@ SELECT product_id, MIN(product_name) AS product_name, CAST(ROUND(SUM(sales), 2)
 FROM fact_orders WHERE product_id IS NOT NULL GROUP BY product_id HAVING SUM(profit) < 0
 ORDER BY SUM(profit), product_id""")
 
-ORDER_VALUE_BY_SEGMENT_SQL = _over_fact("""
+ORDER_VALUE_BY_SEGMENT_SQL = _over_fact(f"""
 SELECT segment, COUNT(DISTINCT order_id) AS orders, CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS order_sales,
-       CAST(ROUND(SUM(sales) / COUNT(DISTINCT order_id), 2) AS DOUBLE) AS avg_order_value
+       {sql_cents_div("SUM(sales)", "COUNT(DISTINCT order_id)")} AS avg_order_value
 FROM fact_orders WHERE order_id IS NOT NULL GROUP BY segment""")
 
 RETURNS_BY_CATEGORY_SQL = _over_fact("""

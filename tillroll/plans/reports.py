@@ -195,6 +195,10 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_scores(load_fact(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.lifetime_value(load_fact(spark, folder))
+
+
 def customer_sales_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return customers.sales_concentration(load_fact(spark, folder))
 
