@@ -76,3 +76,15 @@ def test_money_rounds_half_up(spark):
 def test_labels_round_ties_to_even(spark):
     assert one_column(spark, [2.5, 3.5, -1234.5, 1234567.0], money_label, "double") == ["$2", "$4", "$-1,234", "$1,234,567"]
     assert one_column(spark, [5, 1234], count_label, "bigint") == ["5", "1,234"]
+
+
+def test_iso_date_text(spark):
+    from tillroll.functions import iso_date
+    assert one_column(spark, [datetime.date(2021, 1, 5), None], iso_date, "date") == ["2021-01-05", None]
+
+
+def test_calendar_columns(spark):
+    from tillroll.operators.fact import add_calendar
+    df = spark.createDataFrame([(datetime.date(2021, 1, 5),), (None,)], "order_date date")
+    assert [tuple(r) for r in add_calendar(df).collect()] == [(datetime.date(2021, 1, 5), 2021, 1, "2021-01"),
+                                                              (None, None, None, "NaT")]

@@ -228,3 +228,11 @@ def test_default_rules(spark, star):
     assert {r["rule_id"]: r["status"] for r in report.collect() if r["status"] != "PASS"} == {13: "FAIL", 21: "FAIL"}
     raw = star_jobs.raw_checks(spark, read_sales_csv(spark, path), default_rules(spark))
     assert {r["rule_id"]: r["status"] for r in raw.collect()} == {1: "PASS", 2: "PASS", 3: "PASS", 4: "FAIL"}
+
+
+def test_reports_read_by_name(spark, star):
+    from tillroll.plans.warehouse import read_report, register_session_views
+    warehouse, built, _, _ = star
+    published = read_report(spark, "vw_revenue_by_region", "golden").collect()
+    register_session_views(spark, built.fact, built.products)
+    assert bag(read_report(spark, "vw_revenue_by_region").collect()) == bag(published)
