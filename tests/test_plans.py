@@ -122,3 +122,18 @@ def test_top_products_equals_the_literal_join(spark):
         F.sum("quantity").cast("double").alias("units_sold"),
     ).select("product_name", "pair.category", "pair.sub_category", "total_sales", "total_profit", "units_sold")
     assert bag(product_totals(fact).collect()) == bag(literal.collect())
+
+
+def test_saved_filter_values_cannot_pass_for_unset(spark):
+    # Made-up lines and filters: a region literally named "*" and a filter choosing "*".
+    from tillroll.operators.dashboard import saved_filter_kpis
+    fact = spark.createDataFrame(
+        [("O1", "*", "Tech", 2024, 10), ("O2", "West", "Tech", 2024, 5), ("O3", None, "Tech", 2024, 1)],
+        "order_id string, region string, category string, year bigint, s int",
+    ).select("order_id", "region", "category", "year", F.col("s").cast("decimal(18,4)").alias("sales"),
+             F.col("s").cast("decimal(18,4)").alias("profit"))
+    filters = spark.createDataFrame(
+        [(1, None, None, None), (2, ["*"], None, None), (3, ["West", "West"], [], [2024]), (4, [None], None, None)],
+        "filter_id bigint, regions array<string>, categories array<string>, years array<bigint>")
+    got = {r["filter_id"]: (r["line_count"], r["order_count"], r["total_sales"]) for r in saved_filter_kpis(fact, filters).collect()}
+    assert got == {1: (3, 3, 16.0), 2: (1, 1, 10.0), 3: (1, 1, 5.0), 4: (0, 0, 0.0)}

@@ -93,7 +93,8 @@ def slice_sales(fact: DataFrame, regions: Sequence[str] | None = None,
 # Saved filters are evaluated without pairing every filter with every line:
 # lines are pre-aggregated into cells (region, category, year); each filter is
 # expanded into the exact key combinations it accepts, with '*' standing for an
-# unset slicer; each cell is offered under its 8 keyed/wildcard variants. An
+# unset slicer and '=' prefixed to a chosen value (so no value can pass for the
+# wildcard); each cell is offered under its 8 keyed/wildcard variants. An
 # equi-join of filter keys with cell variants then pairs every filter with
 # exactly the cells it keeps. Distinct orders are counted through order
 # "signatures" (the set of cells an order touches), so the work grows with the
@@ -102,9 +103,13 @@ _ANY = "*"
 _CELL = ("region", "category", "year")
 
 
+def _keyed(v):
+    return F.concat(F.lit("="), v)
+
+
 def _filter_keys(filters: DataFrame) -> DataFrame:
     def choice(c: str, cast: str | None = None):
-        values = F.array_distinct(F.col(c) if cast is None else F.transform(c, lambda v: v.cast(cast)))
+        values = F.array_distinct(F.transform(c, lambda v: _keyed(v if cast is None else v.cast(cast))))
         return F.explode(F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(_ANY))))
     return (
         filters.select("filter_id", choice("regions").alias("rk"), "categories", "years")
@@ -116,7 +121,7 @@ def _filter_keys(filters: DataFrame) -> DataFrame:
 def _cell_variants(cells: DataFrame) -> DataFrame:
     def both(c: str, cast: str | None = None):
         v = F.col(c) if cast is None else F.col(c).cast(cast)
-        return F.explode(F.array(v, F.lit(_ANY)))
+        return F.explode(F.array(_keyed(v), F.lit(_ANY)))
     return (
         cells.withColumn("rk", both("region")).withColumn("ck", both("category"))
         .withColumn("yk", both("year", "string"))
