@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 from tillroll.functions.cleaning import round_money
 from tillroll.operators.fact import over_fact, sql_cents_div
 from tillroll.operators.dashboard import rank_within
-from tillroll.operators.ranking import count_below, score, score_cuts
+from tillroll.operators.ranking import count_below, range_cuts, score, score_cuts
 from tillroll.operators.timeseries import month_index
 from tillroll.session import checkpoint_root
 
 
 def _active_months(fact: DataFrame) -> DataFrame:
-    """Distinct (customer_id, month) pairs with their first month per customer."""
+    """Distinct (customer_id, month) pairs with each customer's first month.
+
+    The first month is a window over a customer's distinct months, so even
+    the largest account is at most one row per calendar month in its task.
+    """
     active = (
         fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .select("customer_id", "year_month", month_index().alias("idx")).distinct()
     )
-    first = active.groupBy("customer_id").agg(F.min(F.struct("idx", "year_month")).alias("_first"))
-    return active.join(first, "customer_id").select(
+    first = F.min(F.struct("idx", "year_month")).over(Window.partitionBy("customer_id"))
+    return active.withColumn("_first", first).select(
         "customer_id", "year_month", "idx",
         F.col("_first.idx").alias("first_idx"), F.col("_first.year_month").alias("cohort_month"))
 
@@ -74,7 +78,9 @@ def rfm_scores(fact: DataFrame, parts: int = 5) -> DataFrame:
     checkpoint_root(fact.sparkSession)
     per_customer = per_customer.checkpoint()
     n = per_customer.select(F.count(F.lit(1))).scalar()
-    cuts = {c: score_cuts(count_below(per_customer, c), c, n, parts) for c in ("_neg_recency", "frequency", "_sales")}
+    metrics = ("_neg_recency", "frequency", "_sales")
+    splits = range_cuts(per_customer, list(metrics))
+    cuts = {c: score_cuts(count_below(per_customer, c, cuts=splits[c]), c, n, parts) for c in metrics}
     return per_customer.select(
         "customer_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency",
         round_money("_sales").alias("monetary"),

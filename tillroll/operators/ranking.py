@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_below(df: DataFrame, value: str, ranges: int = 64) -> DataFrame:
-    """Distinct values of ``value`` with ``n`` (rows holding it) and ``below`` (rows strictly smaller)."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+def range_cuts(df: DataFrame, values: list[str], ranges: int = 64) -> dict[str, list[float]]:
+    """Approximate quantile cut points (ranges - 1 per column) of several columns in one pass."""
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(counts.withColumn("_v", F.col(value).cast("double")).approxQuantile("_v", probs, 0.001)))
+    row = df.agg(*[F.percentile_approx(F.col(v).cast("double"), probs, 1000).alias(v) for v in values]).first()
+    return {v: sorted(set(x for x in (row[v] or []) if x is not None)) for v in values}
+
+
+def count_below(df: DataFrame, value: str, ranges: int = 64, cuts: list[float] | None = None) -> DataFrame:
+    """Distinct values of ``value`` with ``n`` (rows holding it) and ``below`` (rows strictly smaller).
+
+    ``cuts`` (from range_cuts) only decide how the work is split; they are
+    computed here when not given.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    if cuts is None:
+        cuts = range_cuts(counts, [value], ranges)[value]
     v = F.col(value).cast("double")
     bucket = F.lit(0)
     for c in cuts:
