@@ -62,6 +62,15 @@ class SalesWarehouse:
         self.written_rows: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
 
+    @classmethod
+    def for_run(cls, spark: SparkSession, purpose: str) -> "SalesWarehouse":
+        """A warehouse of its own for one run: a new folder under the session's
+        checkpoint root and a database named after it, so concurrent runs never
+        replace each other's tables."""
+        from tillroll.session import new_work_dir
+        root = new_work_dir(spark, purpose)
+        return cls(spark, root, database=f"{purpose}_{root.rsplit('-', 1)[-1]}")
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
