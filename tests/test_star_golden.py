@@ -236,3 +236,18 @@ def test_reports_read_by_name(spark, star):
     published = read_report(spark, "vw_revenue_by_region", "golden").collect()
     register_session_views(spark, built.fact, built.products)
     assert bag(read_report(spark, "vw_revenue_by_region").collect()) == bag(published)
+
+
+def test_csv_modes(spark, tmp_path):
+    # Made-up CSV: one long record, and a quoted field holding a newline.
+    path = os.path.join(tmp_path, "modes.csv")
+    with open(path, "wb") as f:
+        f.write(b'Order ID,Sales\nO1,1\nO2,2,extra\n"O3",3\n')
+    assert read_sales_csv(spark, path).count() == 3
+    with pytest.raises(Exception):
+        read_sales_csv(spark, path, mode="FAILFAST").collect()
+    multi = os.path.join(tmp_path, "multi.csv")
+    with open(multi, "wb") as f:
+        f.write(b'Order ID,Product Name\nO1,"two\nlines"\n')
+    rows = read_sales_csv(spark, multi, multi_line=True).collect()
+    assert [tuple(r) for r in rows] == [("O1", "two\nlines")]
