@@ -112,8 +112,13 @@ def sales_forecast(fact: DataFrame, horizon: int = 6) -> DataFrame:
         fact.where(F.col("order_date").isNotNull())
         .groupBy("region", month_index().alias("x")).agg(F.sum("sales").cast("double").alias("y"))
     )
-    span = monthly.agg(F.min("x").alias("x0"), F.max("x").alias("x1"))
-    x0, x1 = span.select("x0").scalar(), span.select("x1").scalar()
+    # The calendar span is two numbers, read once; every later step uses them as literals.
+    span = monthly.agg(F.min("x").alias("x0"), F.max("x").alias("x1")).first()
+    if span["x0"] is None:
+        return fact.sparkSession.createDataFrame(
+            [], "region string, year_month string, months_ahead int, forecast_sales double, "
+                "lower_sales double, upper_sales double, history_months bigint")
+    x0, x1 = F.lit(span["x0"]), F.lit(span["x1"])
     n_months = x1 - x0 + 1
     # Gap months contribute y = 0, so the fit uses closed-form sums over the
     # whole calendar span; x is shifted to start at 0 after aggregating.
@@ -173,3 +178,22 @@ SELECT COUNT(*) AS months,
        CASE WHEN COUNT(*) >= 2 THEN regr_intercept(y, x - (SELECT MIN(x) FROM p)) ELSE AVG(y) END AS intercept,
        CASE WHEN COUNT(*) >= 2 THEN regr_r2(y, x) END AS r2
 FROM p""")
+
+MONTHLY_SALES_FORECAST_SQL = over_fact("""
+, m AS (SELECT region, year * 12 + month - 1 AS x, CAST(SUM(sales) AS DOUBLE) AS y
+        FROM fact_orders WHERE order_date IS NOT NULL GROUP BY region, year, month),
+span AS (SELECT MIN(x) AS x0, MAX(x) AS x1 FROM m),
+grid AS (SELECT r.region, g.x FROM (SELECT DISTINCT region FROM m) r,
+         (SELECT unnest(generate_series((SELECT x0 FROM span), (SELECT x1 FROM span))) AS x) g),
+pts AS (SELECT grid.region, grid.x - (SELECT x0 FROM span) AS x, COALESCE(m.y, 0) AS y
+        FROM grid LEFT JOIN m ON m.region IS NOT DISTINCT FROM grid.region AND m.x = grid.x),
+fit AS (SELECT region, COALESCE(regr_slope(y, x), 0) AS b, COUNT(*) AS n,
+               AVG(y) - COALESCE(regr_slope(y, x), 0) * AVG(x) AS a FROM pts GROUP BY region),
+err AS (SELECT p.region, SQRT(GREATEST(CASE WHEN f.n > 2 THEN SUM((p.y - f.a - f.b * p.x) ^ 2) / (f.n - 2) END, 0)) AS se
+        FROM pts p JOIN fit f ON f.region IS NOT DISTINCT FROM p.region GROUP BY p.region, f.n),
+ahead AS (SELECT f.region, h AS months_ahead, f.a + f.b * ((SELECT x1 - x0 FROM span) + h) AS point, e.se, f.n
+          FROM fit f JOIN err e ON e.region IS NOT DISTINCT FROM f.region, range(1, 7) t(h))
+SELECT region, printf('%04d-%02d', ((SELECT x1 FROM span) + months_ahead) // 12, ((SELECT x1 FROM span) + months_ahead) % 12 + 1) AS year_month,
+       CAST(months_ahead AS INTEGER) AS months_ahead, ROUND(point, 2) AS forecast_sales,
+       ROUND(point - 2 * se, 2) AS lower_sales, ROUND(point + 2 * se, 2) AS upper_sales, CAST(n AS BIGINT) AS history_months
+FROM ahead""")
