@@ -69,10 +69,8 @@ def rfm_scores(fact: DataFrame, parts: int = 5) -> DataFrame:
     per_customer = lines.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"), F.countDistinct("order_id").alias("frequency"),
         F.sum("sales").alias("_sales"))
-    per_customer = per_customer.withColumns({
-        "recency_days": F.datediff(latest, F.col("_last")),
-        "_neg_recency": -F.datediff(latest, F.col("_last")),
-    })
+    per_customer = per_customer.withColumn("recency_days", F.datediff(latest, F.col("_last")))
+    per_customer = per_customer.withColumn("_neg_recency", -F.col("recency_days"))
     # The per-customer table feeds several rank passes: materialise it once in
     # the checkpoint folder instead of recomputing it from the lines each time.
     checkpoint_root(fact.sparkSession)
