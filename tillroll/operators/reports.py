@@ -10,7 +10,7 @@ spreads a hot group over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import round_money
@@ -233,6 +233,33 @@ def returns_by_category(fact: DataFrame) -> DataFrame:
     )
 
 
+def discount_band(max_discount: Column) -> Column:
+    """Band of an order's deepest discount: none, up to 20%, 21-50%, over 50%."""
+    return (F.when(max_discount <= 0, "none").when(max_discount <= 0.2, "up to 20%")
+            .when(max_discount <= 0.5, "21-50%").otherwise("over 50%"))
+
+
+def order_margin_by_segment(fact: DataFrame) -> DataFrame:
+    """Whole-order profit margin per segment and band of the order's deepest discount.
+
+    Lines are first summed per (order, segment), so an order is judged by
+    its total profit, not line by line.
+    """
+    orders = (
+        fact.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "segment")
+        .agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), F.max("discount").alias("_d"))
+    )
+    return (
+        orders.groupBy("segment", discount_band(F.col("_d")).alias("discount_band"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_p") < 0).alias("loss_orders"),
+             F.sum("_s").alias("_s"), F.sum("_p").alias("_p"))
+        .select("segment", "discount_band", "orders", "loss_orders", round_money("_s").alias("total_sales"),
+                round_money("_p").alias("total_profit"),
+                round_money(F.try_divide(F.col("_p") * 100, F.col("_s"))).alias("margin_pct"))
+    )
+
+
 # DuckDB SQL for the reports above, over a view named order_lines.
 _over_fact = over_fact
 
@@ -336,3 +363,12 @@ SELECT category, COUNT(*) AS lines, CAST(COUNT(*) FILTER (WHERE sales < 0) AS BI
        CAST(ROUND(SUM(CASE WHEN sales < 0 THEN -sales ELSE 0 END), 2) AS DOUBLE) AS returned_sales,
        CAST(ROUND(CAST(COUNT(*) FILTER (WHERE sales < 0) AS DECIMAL(20,0)) * 100 / COUNT(*), 2) AS DOUBLE) AS return_rate_pct
 FROM fact_orders GROUP BY category""")
+
+ORDER_MARGIN_BY_SEGMENT_SQL = _over_fact("""
+, o AS (SELECT order_id, segment, SUM(sales) AS s, SUM(profit) AS p, MAX(discount) AS d
+        FROM fact_orders WHERE order_id IS NOT NULL GROUP BY order_id, segment)
+SELECT segment, CASE WHEN d <= 0 THEN 'none' WHEN d <= 0.2 THEN 'up to 20%' WHEN d <= 0.5 THEN '21-50%' ELSE 'over 50%' END AS discount_band,
+       COUNT(*) AS orders, CAST(COUNT(*) FILTER (WHERE p < 0) AS BIGINT) AS loss_orders,
+       CAST(ROUND(SUM(s), 2) AS DOUBLE) AS total_sales, CAST(ROUND(SUM(p), 2) AS DOUBLE) AS total_profit,
+       CAST(ROUND(CASE WHEN SUM(s) = 0 THEN NULL ELSE 100 * SUM(p) / SUM(s) END, 2) AS DOUBLE) AS margin_pct
+FROM o GROUP BY 1, 2""")

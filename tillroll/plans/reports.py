@@ -86,6 +86,10 @@ def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.returns_by_category(load_fact(spark, folder))
 
 
+def order_margin_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_margin_by_segment(load_fact(spark, folder))
+
+
 def order_value_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_value_by_segment(load_fact(spark, folder))
 
