@@ -290,10 +290,16 @@ def orders_with_conflicting_attributes(fact: DataFrame) -> DataFrame:
     """Orders whose lines disagree on order date, customer, segment or region (NULL is a value)."""
     def values(c: str) -> Column:
         return F.countDistinct(F.struct(F.col(c).alias("v")))
-    return (
+    # Lines are first reduced to distinct attribute tuples per order (combined
+    # map-side), so the distinct counts run over tuples, not lines.
+    tuples = (
         fact.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("lines"), values("order_date").alias("dates"),
+        .groupBy("order_id", "order_date", "customer_id", "segment", "region")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    return (
+        tuples.groupBy("order_id")
+        .agg(F.sum("_lines").alias("lines"), values("order_date").alias("dates"),
              values("customer_id").alias("customers"), values("segment").alias("segments"),
              values("region").alias("regions"))
         .where((F.col("dates") > 1) | (F.col("customers") > 1) | (F.col("segments") > 1) | (F.col("regions") > 1))
