@@ -16,7 +16,9 @@ from tests.helpers import bag
 
 JOBS = [jobs.revenue_by_region, jobs.monthly_sales, jobs.top_products, jobs.customer_segments,
         jobs.geography_rollup, jobs.saved_filter_kpis, jobs.customer_cohort_retention, jobs.product_pair_counts,
-        jobs.top_customers_per_segment, jobs.duplicate_lines, jobs.unparseable_values, jobs.slicer_values]
+        jobs.top_customers_per_segment, jobs.duplicate_lines, jobs.unparseable_values, jobs.slicer_values,
+        jobs.order_margin_by_segment, jobs.customer_lifetime_value, jobs.orders_with_conflicting_attributes,
+        jobs.monthly_sales_forecast, jobs.fact_product_name_join]
 
 
 def plan_text(df):
