@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,13 +12,15 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session; only when it is unset (a laptop or a test) is a
-    fresh private folder created and set, so that checkpoint() works.
+    Read from the session; where it is unset, a folder beside the warehouse
+    tables (``spark.sql.warehouse.dir``) serves, as every executor reaches
+    that too.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -48,7 +49,6 @@ def scale_settings(data_bytes: int, total_cores: int | None = None,
     partitions = max(200, -(-data_bytes * 3 // partition_bytes))
     if total_cores:
         partitions = max(partitions, 2 * total_cores)
-    partitions = min(partitions, 200_000)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
