@@ -98,6 +98,24 @@ def _prefixes(words: int, percent: int, ranks: np.ndarray):
     return F.arrow_udf(run, "size long, digest array<long>, prefix array<long>")
 
 
+def _can_link(entries: DataFrame, percent: int) -> DataFrame:
+    """The prefix entries that may be the first shingle which two linked sets have in common.
+
+    All that stands before it sets the two apart, and linked sets differ in at
+    most (100 - percent) / percent of the shingles of either. Their sizes differ
+    as little, so the next size in order must be near enough.
+    """
+    by_place, by_size = (Window.partitionBy("shingle").orderBy(c, "group") for c in ("place", "size"))
+    least = F.first("place").over(by_place)
+    other = F.when(F.row_number().over(by_place) == 1, F.lead("place").over(by_place)).otherwise(least)
+    inside = F.when(F.col("members") > 1, F.col("place"))  # sets of one group share everything in the prefix
+    near = entries.withColumn("other", F.least(other, inside)).where(
+        (F.col("place") + F.col("other")) * percent <= F.col("size") * (100 - percent))
+    below, above = F.lag("size").over(by_size), F.lead("size").over(by_size)
+    close = (below * 100 >= F.col("size") * percent) | (F.col("size") * 100 >= above * percent) | (F.col("members") > 1)
+    return near.withColumn("close", close).where("close")
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections, from the differences of each set to the first one."""
     apart = [np.setxor1d(own, sets[0], assume_unique=True) for own in sets]
@@ -170,10 +188,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("class"), F.count("*").alias("copies")).checkpoint()
     # one group for classes with the same size and prefix
     groups = classes.groupBy(*prefix).agg(F.min("class").alias("group"), F.count("*").alias("members"))
-    entries = groups.select("group", "members", F.explode("prefix").alias("shingle"))
-    same = Window.partitionBy("shingle")
-    met = entries.select("group", F.min(F.struct(F.xxhash64("group"), "group")).over(same)["group"].alias("hub"),
-                         F.sum("members").over(same).alias("n")).where("n > 1").select("group", "hub").distinct()
+    entries = groups.select("size", "group", "members", F.posexplode("prefix").alias("place", "shingle"))
+    hub = F.min(F.struct(F.xxhash64("group"), "group")).over(Window.partitionBy("shingle"))["group"]
+    met = _can_link(entries, percent).select("group", hub.alias("hub")).distinct()
     hubs = met.groupBy("group").agg(F.collect_set("hub").alias("hubs"))
     members = classes.join(groups.drop("members"), prefix).join(hubs, "group").select(
         "class", "copies", "hubs", F.explode("hubs").alias("hub")).checkpoint()
