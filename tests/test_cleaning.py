@@ -15,6 +15,7 @@ from tillroll.functions import (
     round_money,
     year_month,
 )
+from tillroll.functions.cleaning import round_ratio
 from tillroll.sources.sales_csv import HeaderCollisionError, normalize_columns
 
 
@@ -88,3 +89,11 @@ def test_calendar_columns(spark):
     df = spark.createDataFrame([(datetime.date(2021, 1, 5),), (None,)], "order_date date")
     assert [tuple(r) for r in add_calendar(df).collect()] == [(datetime.date(2021, 1, 5), 2021, 1, "2021-01"),
                                                               (None, None, None, "NaT")]
+
+
+def test_a_ratio_is_rounded_once(spark):
+    cases = [("0.4999", "10000", 0.0), ("-0.5", "100", -0.01), ("1", "3", 0.33), ("5", "0", None), (None, "1", None)]
+    rows = spark.createDataFrame(cases, "part string, whole string, want double")
+    ratio = round_ratio(F.col("part").cast("decimal(18,4)"), F.col("whole").cast("decimal(18,4)"))
+    for got, want in rows.select(ratio, "want").collect():
+        assert got == want

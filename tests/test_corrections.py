@@ -2,12 +2,13 @@
 partition-level merge into a published fact."""
 
 import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.corrections import apply_corrections, unknown_corrections
+from tillroll.functions.cleaning import NA_TOKENS
+from tillroll.operators.corrections import apply_corrections, apply_dates, date_summary, unknown_corrections
 from tillroll.operators.fact import build_fact
 from tillroll.plans import restatements
 from tillroll.plans.star import refresh_star
@@ -109,22 +110,88 @@ def test_matches_brute_force(spark, folder):
     for row_id, row in expected.items():
         for f, v in row.items():
             if isinstance(v, tuple):
-                continue
+                v = restated_value(f, v[1])
             assert got[row_id][f] == v, (row_id, f)
 
 
-def test_partition_merge_is_idempotent(spark, tmp_path):
+def restated_value(field, text):
+    if field == "region":
+        return None if text in NA_TOKENS else text
+    try:
+        number = Decimal(text.strip())
+        return number.quantize(Decimal("0.0001"), ROUND_HALF_UP) if number.is_finite() else Decimal(0)
+    except InvalidOperation:
+        return Decimal(0)
+
+
+def published(spark, root, database):
+    """A star over the made-up lines, and its changes."""
     fact, changes = made_up(spark)
-    warehouse = SalesWarehouse(spark, str(tmp_path / "w"), database="restated_test")
+    warehouse = SalesWarehouse(spark, str(root), database=database)
     names = ("customer_id", "customer_name", "segment", "product_id", "product_name", "category", "sub_category")
     lines = fact.select("row_id", "order_id", "order_date", "region", "sales", "quantity", "discount",
                         "profit", "loaded_at", *[F.lit("x").alias(n) for n in names])
     refresh_star(spark, lines, warehouse)
-    base = warehouse.fact()
-    direct = bag(apply_corrections(base, changes).collect())
-    restatements.merge_corrections(warehouse, base, changes)
+    return warehouse, changes
+
+
+def test_merge_writes_only_restated_rows_and_is_idempotent(spark, tmp_path):
+    warehouse, changes = published(spark, tmp_path / "w", "restated_test")
+    direct = bag(apply_corrections(warehouse.loaded_fact(), changes).collect())
+    files = set(warehouse.loaded_fact().inputFiles())
+    restatements.merge_corrections(warehouse, changes)
+    assert bag(warehouse.fact().collect()) == direct
+    settled = warehouse.restated_ids().count()
+    restatements.merge_corrections(warehouse, changes)
     assert bag(warehouse.fact().collect()) == direct
-    restatements.merge_corrections(warehouse, base, changes)
+    assert warehouse.restated_ids().count() - settled == 4  # rows 1 to 4; repeats are settled already
+    assert set(warehouse.loaded_fact().inputFiles()) == files
+
+
+@pytest.mark.parametrize("step", ["CREATE TABLE", "CREATE OR REPLACE VIEW", "ALTER TABLE"])
+def test_a_merge_that_stops_can_run_again(spark, tmp_path, monkeypatch, step):
+    warehouse, changes = published(spark, tmp_path / "w", f"stopped_{step.split()[0].lower()}_{step.split()[-1].lower()}")
+    before = bag(warehouse.fact().collect())
+    direct = bag(apply_corrections(warehouse.loaded_fact(), changes).collect())
+    run = type(spark).sql
+
+    def stop(session, text, *args, **more):
+        if text.startswith(step):
+            raise RuntimeError("stopped")
+        return run(session, text, *args, **more)
+
+    monkeypatch.setattr(type(spark), "sql", stop)
+    with pytest.raises(RuntimeError):
+        restatements.merge_corrections(warehouse, changes)
+    monkeypatch.undo()
+    assert bag(warehouse.fact().collect()) == before
+    restatements.merge_corrections(warehouse, changes)
     assert bag(warehouse.fact().collect()) == direct
-    years = {r[0] for r in spark.sql("SHOW PARTITIONS restated_test.fact_orders").collect()}
-    assert "year=2024" in years and "year=2023" in years
+
+
+def test_a_refresh_that_stops_leaves_the_previous_star(spark, tmp_path, monkeypatch):
+    warehouse, _ = published(spark, tmp_path / "w", "half_refreshed")
+    before = {t: bag(warehouse.table(t).collect()) for t in ("fact_orders", "dim_customers", "vw_revenue_by_region")}
+    write = SalesWarehouse.write
+
+    def stop(self, df, table, partition_by=None):
+        if table == "dim_products":
+            raise RuntimeError("stopped")
+        return write(self, df, table, partition_by)
+
+    monkeypatch.setattr(SalesWarehouse, "write", stop)
+    with pytest.raises(RuntimeError):
+        refresh_star(spark, warehouse.fact().limit(1).drop("year", "month", "year_month"), warehouse)
+    assert {t: bag(warehouse.table(t).collect()) for t in before} == before
+
+
+def test_orders_move_to_their_new_dates(spark, tmp_path):
+    warehouse, _ = published(spark, tmp_path / "w", "redated_test")
+    changes = spark.createDataFrame([
+        (1, "O2", ts(2), "7/1/2021", None), (2, "O2", ts(1), "8/1/2020", None), (3, "O3", ts(1), "2/30/2022", None),
+        (4, "O4", ts(1), None, None), (5, "none", ts(1), "1/1/2020", None)],
+        "change_id bigint, order_id string, changed_at timestamp_ntz, order_date string, ship_date string")
+    with_ship = warehouse.fact().withColumn("ship_date", F.col("order_date"))
+    got = {r["order_id"]: (str(r["order_date"]), r["year"], r["year_month"])
+           for r in apply_dates(with_ship, date_summary(changes)).collect()}
+    assert got == {"O2": ("2021-07-01", 2021, "2021-07"), "O3": ("None", None, "NaT"), "O4": ("None", None, "NaT")}

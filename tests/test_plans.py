@@ -94,23 +94,29 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 * 1024 ** 2)
     huge = scale_settings(100 * 1024 ** 4, total_cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert 200 < int(huge["spark.sql.shuffle.partitions"]) <= 200_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 3 * 100 * 1024 ** 4 // (512 * 1024 ** 2)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-def test_daily_job_exit_code(spark, tmp_path):
+def test_commands_tell_by_exit_code(spark, tmp_path):
     from tillroll.plans import star as star_jobs
-    from tillroll.session import scale_settings
-    saved = {k: spark.conf.get(k, None) for k in scale_settings(0)}
+    # made-up CSV lines: clean ones, as many as the standard checks ask for, and a file with too few
+    head = "Order ID,Order Date,Customer ID,Customer Name,Product ID,Product Name,Category,Region,Segment,Sales,Profit,Quantity\n"
+    line = "O{0},1/5/2023,C{0},Ann,P1,Pen,Office,West,Consumer,2.5,1,1\n"
+    (tmp_path / "clean.csv").write_text(head + "".join(line.format(i) for i in range(1200)))
+    (tmp_path / "short.csv").write_text(head + line.format(1) + line.format(2))
+    place = ["--warehouse", str(tmp_path / "w"), "--database"]
+    kept = {k: spark.conf.get(k, None) for k in star_jobs.scale_settings(1)}
     try:
-        assert star_jobs.main([SMALL, str(tmp_path / "w"), "--database", "daily_cli"]) == 1
+        assert star_jobs.main(["validate", *place, "never_loaded"]) == 1
+        assert star_jobs.main(["daily", SMALL, *place, "from_lines"]) == 1  # one stored rule names a relation that is never built
+        assert star_jobs.main(["csv", str(tmp_path / "clean.csv"), *place, "from_csv"]) == 0
+        assert star_jobs.main(["validate", *place, "from_csv"]) == 0
+        assert star_jobs.main(["csv", str(tmp_path / "short.csv"), *place, "from_csv"]) == 1
+        assert spark.table("from_csv.fact_orders").count() == 2
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
+        for k, v in kept.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 def test_top_products_equals_the_literal_join(spark):
     from tillroll.functions.cleaning import round_money

@@ -97,6 +97,18 @@ def round_money(c: str | Column) -> Column:
     return F.round(_col(c), 2).cast("double")
 
 
+def round_ratio(part: str | Column, whole: str | Column) -> Column:
+    """``part / whole`` of two exact numbers, rounded half-up to 2 places once, as double; NULL when ``whole`` is 0.
+
+    A decimal division keeps few places and would round before the final
+    rounding, so hundredths are counted in whole numbers.
+    """
+    part, whole = (_col(c).cast("decimal(30,4)") for c in (part, whole))
+    size = F.nullif(F.abs(whole), F.lit(0))
+    hundredths = F.call_function("div", F.abs(part) * 200 + size, size * 2)
+    return F.signum(part) * F.signum(whole) * hundredths / 100.0
+
+
 def normalize_header(c: str | Column) -> Column:
     """Header text as a column name: strip, lower-case, each space, - or / to _."""
     stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import round_money
+from tillroll.functions.cleaning import round_money, round_ratio
 from tillroll.operators.fact import over_fact, sql_cents_div
 from tillroll.operators.dashboard import rank_within
 from tillroll.operators.ranking import count_below, range_cuts, score, score_cuts
@@ -104,7 +104,7 @@ def lifetime_value(fact: DataFrame, horizon_months: int = 12) -> DataFrame:
     )
     return per_customer.select(
         "customer_id", "orders", round_money("_s").alias("total_sales"),
-        round_money(F.try_divide(F.col("_s"), F.col("orders"))).alias("avg_order_value"),
+        round_ratio(F.col("_s"), F.col("orders")).alias("avg_order_value"),
         "tenure_months",
         F.round(F.col("orders") / F.col("tenure_months"), 4).cast("double").alias("orders_per_month"),
         round_money(F.col("_s") * horizon_months / F.col("tenure_months")).alias(f"projected_{horizon_months}m_value"),
@@ -122,7 +122,7 @@ def sales_concentration(fact: DataFrame, n: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "customer_id",
         round_money("_s").alias("total_sales"),
-        round_money(F.try_divide(F.col("_s") * 100, total)).alias("share_pct"))
+        round_ratio(F.col("_s") * 100, total).alias("share_pct"))
 
 
 def customers_in_many_segments(fact: DataFrame) -> DataFrame:

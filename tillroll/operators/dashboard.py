@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import round_money
+from tillroll.functions.cleaning import round_money, round_ratio
 from tillroll.functions.labels import count_label, money_label
 from tillroll.operators.fact import over_fact
 from tillroll.operators.reports import CUSTOMER_SEGMENTS_SQL, REVENUE_BY_REGION_SQL, TOP_PRODUCTS_SQL
@@ -40,7 +40,7 @@ def segment_share(segments: DataFrame) -> DataFrame:
     total = segments.select(F.sum(F.col("total_sales").cast(CENTS))).scalar()
     return segments.select(
         "segment", "total_sales",
-        round_money(F.try_divide(F.col("total_sales").cast(CENTS) * 100, total)).alias("share_pct"),
+        round_ratio(F.col("total_sales").cast(CENTS) * 100, total).alias("share_pct"),
     )
 
 
@@ -57,6 +57,37 @@ def top_ten_products(top: DataFrame) -> DataFrame:
         F.asc("total_sales"), F.asc_nulls_first("product_name"))
 
 
+def dashboard_page(views: dict[str, DataFrame]) -> DataFrame:
+    """Everything the dashboard page shows, one row per item, from the four report views.
+
+    ``position`` is an item's place in its panel; segments have no order.
+    """
+    totals = dashboard_kpis(views["vw_revenue_by_region"])
+    numbers = (("Total Sales", "total_sales", "sales_label"), ("Total Profit", "total_profit", "profit_label"),
+               ("Total Orders", "total_orders", "orders_label"), ("Regions", "regions", "regions_label"))
+    kpis = totals.select(F.posexplode(F.array(*(
+        F.struct(F.lit(title).alias("label"), F.col(value).cast("double").alias("value"), F.col(text).alias("display"))
+        for title, value, text in numbers))).alias("at", "kpi")).select(
+        F.lit("kpi").alias("panel"), (F.col("at") + 1).cast("int").alias("position"), "kpi.*")
+
+    def panel(name: str, rows: DataFrame, label: str, value: str, order: list | None = None, **more: str) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*order)) if order else F.lit(None).cast("int")
+        return rows.select(F.lit(name).alias("panel"), position.alias("position"), F.col(label).alias("label"),
+                           F.col(value).alias("value"), *(F.col(c).alias(n) for n, c in more.items()))
+
+    sales = F.asc("total_sales")
+    parts = [panel("regions", region_bars(views["vw_revenue_by_region"]), "region", "total_sales",
+                   [sales, F.asc_nulls_first("region")], profit="total_profit"),
+             panel("segments", views["vw_customer_segments"], "segment", "total_sales"),
+             panel("months", views["vw_mom_growth"], "year_month", "monthly_sales", [F.asc("year_month")]),
+             panel("products", top_ten_products(views["vw_top_products"]), "product_name", "total_sales",
+                   [sales, F.asc_nulls_first("product_name")], category="category")]
+    page = kpis
+    for part in parts:
+        page = page.unionByName(part, allowMissingColumns=True)
+    return page.select("panel", "position", "label", "value", "display", "profit", "category")
+
+
 def slicer_values(fact: DataFrame) -> DataFrame:
     """The values each slicer offers (region, category, year) with their line counts.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import round_money
+from tillroll.functions.cleaning import round_money, round_ratio
 from tillroll.operators.fact import dim_products, over_fact, sql_cents_div
 
 REPORT_VIEWS = ("vw_revenue_by_region", "vw_mom_growth", "vw_top_products", "vw_customer_segments")
@@ -94,9 +94,9 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("segment")
         .agg(F.countDistinct("customer_id").alias("customer_count"),
-             F.sum("sales").alias("total_sales"), F.avg("sales").alias("avg_order_value"),
+             F.sum("sales").alias("total_sales"), round_ratio(F.sum("sales"), F.count("sales")).alias("avg_order_value"),
              F.sum("profit").alias("total_profit"))
-        .withColumns(_money("total_sales", "avg_order_value", "total_profit"))
+        .withColumns(_money("total_sales", "total_profit"))
     )
 
 
@@ -174,7 +174,7 @@ def discount_band_profit(fact: DataFrame) -> DataFrame:
         fact.groupBy("discount")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("_s"), F.sum("profit").alias("_p"))
         .select("discount", "lines", round_money("_s").alias("total_sales"), round_money("_p").alias("total_profit"),
-                round_money(F.try_divide(F.col("_p") * 100, F.col("_s"))).alias("margin_pct"))
+                round_ratio(F.col("_p") * 100, F.col("_s")).alias("margin_pct"))
     )
 
 
@@ -217,7 +217,7 @@ def order_value_by_segment(fact: DataFrame) -> DataFrame:
         .groupBy("segment")
         .agg(F.countDistinct("order_id").alias("orders"), F.sum("sales").alias("_s"))
         .select("segment", "orders", round_money("_s").alias("order_sales"),
-                round_money(F.col("_s") / F.col("orders")).alias("avg_order_value"))
+                round_ratio("_s", "orders").alias("avg_order_value"))
     )
 
 
@@ -229,7 +229,7 @@ def returns_by_category(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(returned).alias("return_lines"),
              F.sum(F.when(returned, -F.col("sales")).otherwise(F.lit(0).cast("decimal(18,4)"))).alias("_returned"))
         .select("category", "lines", "return_lines", round_money("_returned").alias("returned_sales"),
-                round_money(F.col("return_lines").cast("decimal(20,0)") * 100 / F.col("lines")).alias("return_rate_pct"))
+                round_ratio(F.col("return_lines") * 100, "lines").alias("return_rate_pct"))
     )
 
 
@@ -256,7 +256,7 @@ def order_margin_by_segment(fact: DataFrame) -> DataFrame:
              F.sum("_s").alias("_s"), F.sum("_p").alias("_p"))
         .select("segment", "discount_band", "orders", "loss_orders", round_money("_s").alias("total_sales"),
                 round_money("_p").alias("total_profit"),
-                round_money(F.try_divide(F.col("_p") * 100, F.col("_s"))).alias("margin_pct"))
+                round_ratio(F.col("_p") * 100, F.col("_s")).alias("margin_pct"))
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.cleaning import round_money
+from tillroll.functions.cleaning import round_money, round_ratio
 from tillroll.operators.fact import over_fact
 
 CENTS = "decimal(20,2)"
@@ -38,7 +38,7 @@ def monthly_sales_growth(fact: DataFrame) -> DataFrame:
         "year_month",
         F.col("_r").cast("double").alias("monthly_sales"),
         F.col("_prev").cast("double").alias("prev_month_sales"),
-        round_money(F.try_divide((F.col("_r") - F.col("_prev")) * 100, F.col("_prev"))).alias("growth_pct"),
+        round_ratio((F.col("_r") - F.col("_prev")) * 100, F.col("_prev")).alias("growth_pct"),
     )
 
 
@@ -67,7 +67,7 @@ def year_over_year_by_category(fact: DataFrame) -> DataFrame:
         F.col("c.category").alias("category"), F.col("c.year").alias("year"),
         F.col("c._r").cast("double").alias("total_sales"),
         F.col("p._r").cast("double").alias("prev_year_sales"),
-        round_money(F.try_divide((F.col("c._r") - F.col("p._r")) * 100, F.col("p._r"))).alias("yoy_pct"),
+        round_ratio((F.col("c._r") - F.col("p._r")) * 100, F.col("p._r")).alias("yoy_pct"),
     )
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, customers, dashboard, products, quality, reports, timeseries
 from tillroll.operators.fact import build_fact, clean_text_columns, dim_customers, dim_geography, dim_products, join_products
+from tillroll.plans.star import star_full_refresh
 from tillroll.plans.warehouse import SalesWarehouse, register_session_views
 from tillroll.sources.tables import read_table
 
 
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed order lines as scanned: a report aggregates right after the
-    scan, so spreading a small table first would only add a shuffle."""
     return read_table(spark, folder, "order_lines")
 
 
@@ -95,15 +94,18 @@ def order_value_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers_report(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_customers(load_fact(spark, folder))
+    """Publish the dimension as a table and return it."""
+    return SalesWarehouse.for_run(spark, "dimensions").publish(dim_customers(load_fact(spark, folder)), "dim_customers")
 
 
 def dim_products_report(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_products(load_fact(spark, folder))
+    """Publish the dimension as a table and return it."""
+    return SalesWarehouse.for_run(spark, "dimensions").publish(dim_products(load_fact(spark, folder)), "dim_products")
 
 
 def dim_geography_report(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_geography(load_fact(spark, folder))
+    """Publish the dimension as a table and return it."""
+    return SalesWarehouse.for_run(spark, "dimensions").publish(dim_geography(load_fact(spark, folder)), "dim_geography")
 
 
 def fact_product_name_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,14 +159,25 @@ def saved_filter_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.saved_filter_region_revenue(load_fact(spark, folder), read_table(spark, folder, "report_filters"))
 
 
+def report_views(spark: SparkSession, folder: str, warehouse: SalesWarehouse | None = None) -> dict[str, DataFrame]:
+    """The four report views, read by name: those that ``warehouse`` publishes, or
+    session views over the cleaned lines when none is given."""
+    if warehouse is None:
+        fact = load_fact(spark, folder)
+        register_session_views(spark, fact, dim_products(fact))
+    return {name: warehouse.table(name) if warehouse else spark.table(name) for name in reports.REPORT_VIEWS}
+
+
 def dashboard_kpis(spark: SparkSession, folder: str, warehouse: SalesWarehouse | None = None) -> DataFrame:
-    """Headline numbers read from the region report view by name: the published
-    view of ``warehouse``, or session views over the cleaned lines when none is given."""
-    if warehouse is not None:
-        return dashboard.dashboard_kpis(warehouse.table("vw_revenue_by_region"))
-    fact = load_fact(spark, folder)
-    register_session_views(spark, fact, dim_products(fact))
-    return dashboard.dashboard_kpis(spark.table("vw_revenue_by_region"))
+    """Headline numbers, rolled up from the region report."""
+    return dashboard.dashboard_kpis(report_views(spark, folder, warehouse)["vw_revenue_by_region"])
+
+
+def dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star, then read all that the dashboard page shows from its four views."""
+    warehouse = SalesWarehouse.for_run(spark, "dashboard")
+    star_full_refresh(spark, folder, warehouse)
+    return dashboard.dashboard_page(report_views(spark, folder, warehouse))
 
 
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,8 +266,3 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_with_conflicting_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orders_with_conflicting_attributes(load_fact(spark, folder))
-
-
-def raw_lines_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed lines with NA tokens as NULL, before any parsing."""
-    return clean_text_columns(load_raw(spark, folder))

@@ -1,7 +1,10 @@
-"""Daily full refresh of the sales star, post-load validation and the run's verdict.
+"""Refreshes of the sales star, its validation, and the run's verdict.
 
-Run as a job:  python -m tillroll.plans.star SOURCE_FOLDER WAREHOUSE_FOLDER
-It exits with status 1 when any post-load check does not pass.
+    python -m tillroll.plans.star daily LANDED_FOLDER --warehouse FOLDER     refresh from landed lines, then validate
+    python -m tillroll.plans.star csv FILE_OR_FOLDER --warehouse FOLDER      refresh from sales CSV, then validate
+    python -m tillroll.plans.star validate --warehouse FOLDER                validate the star as it is
+
+Each exits with status 1 when any post-load check does not pass or the star is missing.
 """
 
 from __future__ import annotations
@@ -21,11 +24,12 @@ from tillroll.operators.fact import (
     dim_geography,
     dim_products,
 )
-from tillroll.operators.quality import QualityGateError, enabled_rules, evaluate_rules, gate_summary
+from tillroll.operators.quality import QualityGateError, default_rules, enabled_rules, evaluate_rules
 from tillroll.operators.reports import REPORT_VIEWS
 from tillroll.plans.warehouse import STAR_TABLES, SalesWarehouse
 from tillroll.session import apply_settings, input_bytes, scale_settings
-from tillroll.sources.tables import read_landed, read_table
+from tillroll.sources.sales_csv import read_sales_csv
+from tillroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,35 +42,6 @@ class Star:
     geography: DataFrame
 
 
-def build_star(raw: DataFrame) -> Star:
-    """The fact and its three dimensions, unpublished."""
-    fact = build_fact(raw)
-    return Star(fact, dim_customers(fact), dim_products(fact), dim_geography(fact))
-
-
-def row_count_audit(raw: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
-    """Rows and columns extracted, and rows in each published relation, as (item, value) rows."""
-    spark = warehouse.spark
-
-    def rows(item: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(item).alias("item"), "value")
-
-    parts = [
-        rows("raw_rows", raw),
-        spark.range(1).select(F.lit("raw_columns").alias("item"), F.lit(len(raw.columns)).cast("long").alias("value")),
-        rows("fact_rows", warehouse.table("fact_orders")),
-        rows("customer_rows", warehouse.table("dim_customers")),
-        rows("product_rows", warehouse.table("dim_products")),
-        rows("geography_rows", warehouse.table("dim_geography")),
-        rows("region_view_rows", warehouse.table("vw_revenue_by_region")),
-        rows("top_products_view_rows", warehouse.table("vw_top_products")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def refreshed_audit(raw: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
     """The row-count audit of a refresh that just ran: table counts observed while
     writing, view counts queried (the views are small)."""
@@ -82,30 +57,28 @@ def refreshed_audit(raw: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
 
 def refresh_star(spark: SparkSession, raw: DataFrame, warehouse: SalesWarehouse) -> Star:
     """Clean ``raw`` into the fact (partitioned by year), derive the dimensions from the
-    written fact, and publish them with the four report views. Every table is replaced."""
+    written fact, and publish them with the four report views. All tables are written
+    before readers see any of them."""
     extracted = Observation("raw_rows")
     raw = raw.observe(extracted, F.count(F.lit(1)).alias("rows"))
-    warehouse.publish(build_fact(raw), "fact_orders", partition_by="year")
+    built = build_fact(raw)
+    loads = {"fact_orders": (warehouse.write(built, "fact_orders", partition_by="year"), built.columns)}
     warehouse.written_rows["raw_rows"] = extracted.get["rows"]
-    fact = warehouse.fact()
-    dims = {}
-    for name, build in (("dim_customers", dim_customers), ("dim_products", dim_products),
-                        ("dim_geography", dim_geography)):
-        dim = build(fact)
+    fact = warehouse.table(loads["fact_orders"][0], built.columns)
+    dims = {"dim_customers": dim_customers(fact), "dim_products": dim_products(fact), "dim_geography": dim_geography(fact)}
+    for name, dim in dims.items():
         if dim.columns:
-            dims[name] = warehouse.publish(dim, name)
+            loads[name] = warehouse.write(dim, name), dim.columns
         else:
             log.warning("source has none of the %s columns; table not published", name)
-            dims[name] = dim
-    customers, products, geography = dims["dim_customers"], dims["dim_products"], dims["dim_geography"]
+    for name, (load, columns) in loads.items():
+        warehouse.switch(name, load, columns)
     warehouse.publish_views()
     log.info("published %s and views %s in %s", ", ".join(STAR_TABLES), ", ".join(REPORT_VIEWS), warehouse.database)
-    return Star(fact, customers, products, geography)
+    return Star(warehouse.fact(), *(warehouse.table(n) if n in loads else dims[n] for n in dims))
 
 
-def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
-    """Full refresh from the landed order lines in ``source``; logs and returns the row-count audit."""
-    raw = read_landed(spark, source, "order_lines")
+def _refresh(spark: SparkSession, raw: DataFrame, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
     star = refresh_star(spark, raw, warehouse)
     audit = refreshed_audit(raw, warehouse)
     for row in audit.collect():
@@ -113,15 +86,14 @@ def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehous
     return star, audit
 
 
+def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
+    """Full refresh from the landed order lines in ``source``; logs and returns the row-count audit."""
+    return _refresh(spark, read_table(spark, source, "order_lines"), warehouse)
+
+
 def csv_refresh(spark: SparkSession, path: str, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
     """Full refresh from sales CSV file(s) at ``path``; logs and returns the row-count audit."""
-    from tillroll.sources.sales_csv import read_sales_csv
-    raw = read_sales_csv(spark, path)
-    star = refresh_star(spark, raw, warehouse)
-    audit = refreshed_audit(raw, warehouse)
-    for row in audit.collect():
-        log.info("  %s: %s", row["item"], row["value"])
-    return star, audit
+    return _refresh(spark, read_sales_csv(spark, path), warehouse)
 
 
 def post_load_relations(warehouse: SalesWarehouse) -> dict:
@@ -142,32 +114,49 @@ def raw_checks(spark: SparkSession, raw: DataFrame, rules: DataFrame) -> DataFra
     return evaluate_rules(spark, enabled_rules(rules, "raw"), {"order_lines": clean_text_columns(raw)})
 
 
+def verdict(spark: SparkSession, fact_rows: int, report: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
+    """One row ``fact_rows, checks_passed, checks_failed, status`` for a check report, which is logged."""
+    results = report.collect()  # one row per rule
+    failed = [r["rule_id"] for r in results if r["status"] != "PASS"]
+    log.info("%s: %d checks hold, %d do not %s", warehouse.database, len(results) - len(failed), len(failed), failed or "")
+    return spark.createDataFrame(
+        [(fact_rows, len(results) - len(failed), len(failed), "FAILED" if failed else "SUCCESS")],
+        "fact_rows bigint, checks_passed bigint, checks_failed bigint, status string")
+
+
 def daily_run(spark: SparkSession, source: str, warehouse: SalesWarehouse) -> DataFrame:
     """Full refresh, then validation, then one verdict row (fact_rows, passed, failed, status)."""
-    star, audit = star_full_refresh(spark, source, warehouse)
+    star_full_refresh(spark, source, warehouse)
     report = validate_star(spark, read_table(spark, source, "check_rules"), warehouse)
-    fact_rows = audit.where(F.col("item") == "fact_rows").select("value").first()[0]
-    summary = gate_summary(report).first()
-    passed, failed = summary["checks_passed"], summary["checks_failed"]
-    log.info("Validation: %d passed, %d failed", passed, failed)
-    status = "SUCCESS" if failed == 0 else "FAILED"
-    return spark.createDataFrame(
-        [(fact_rows, passed, failed, status)],
-        "fact_rows bigint, checks_passed bigint, checks_failed bigint, status string")
+    return verdict(spark, warehouse.written_rows["fact_orders"], report, warehouse)
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description="Daily full refresh and validation of the sales star.")
-    parser.add_argument("source", help="folder holding order_lines.parquet and check_rules.parquet")
-    parser.add_argument("warehouse", help="shared folder for the star's tables")
+    parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job", choices=("daily", "csv", "validate"))
+    parser.add_argument("source", nargs="?", help="daily: folder holding order_lines.parquet and check_rules.parquet; csv: CSV file or folder")
+    parser.add_argument("--warehouse", required=True, help="shared folder for the star's tables")
     parser.add_argument("--database", default="sales")
     args = parser.parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s  %(levelname)s  %(message)s")
-    spark = SparkSession.builder.appName("sales-star-daily").getOrCreate()
-    cores = spark.sparkContext.defaultParallelism
-    apply_settings(spark, scale_settings(input_bytes(spark, args.source), cores))
-    verdict = daily_run(spark, args.source, SalesWarehouse(spark, args.warehouse, args.database)).first()
-    return 0 if verdict["status"] == "SUCCESS" else 1
+    if args.job != "validate" and not args.source:
+        parser.error(f"{args.job} needs a source")
+    logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
+    spark = SparkSession.builder.appName(f"sales-star-{args.job}").getOrCreate()
+    warehouse = SalesWarehouse(spark, args.warehouse, args.database)
+    if args.source:
+        apply_settings(spark, scale_settings(input_bytes(spark, args.source), spark.sparkContext.defaultParallelism))
+    if args.job == "daily":
+        outcome = daily_run(spark, args.source, warehouse)
+    else:
+        if args.job == "csv":
+            csv_refresh(spark, args.source, warehouse)
+        try:
+            report = validate_star(spark, default_rules(spark), warehouse)
+        except QualityGateError as missing:
+            log.error("%s: %s", args.database, missing)
+            return 1
+        outcome = verdict(spark, warehouse.fact().count(), report, warehouse)
+    return 0 if outcome.first()["status"] == "SUCCESS" else 1
 
 
 if __name__ == "__main__":

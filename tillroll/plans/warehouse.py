@@ -1,11 +1,13 @@
 """Published tables and report views in the session catalog.
 
-Each load of a table is written to a new folder and the catalog table is
-pointed at it, so a refresh replaces what readers see without deleting the
-previous load's files (retention is left to the operator), and a failed load
-leaves the previous table in place. Partitioned tables can also have single
-partitions re-pointed, which is how restatements rewrite only the years they
-touch.
+Every load of a table is written to a new folder and registered under a name of
+its own. The name that readers use is a view of the latest load, so a refresh
+writes everything first and then switches the views; a load that fails, at any
+point before that, leaves readers with the previous tables. No files of earlier
+loads are deleted (retention is left to the operator).
+
+Restated rows of the fact lie in a small table beside its latest load. Its
+partitions are the merges, and adding one is a single catalog step.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ ORDER BY total_sales DESC, product_name ASC NULLS FIRST LIMIT 50""",
     "vw_customer_segments": """
 SELECT segment, COUNT(DISTINCT customer_id) AS customer_count,
        CAST(ROUND(SUM(sales), 2) AS DOUBLE) AS total_sales,
-       CAST(ROUND(AVG(sales), 2) AS DOUBLE) AS avg_order_value,
+       CAST(ROUND(CAST(SUM(sales) AS DECIMAL(28,4)) / COUNT(sales), 2) AS DOUBLE) AS avg_order_value,
        CAST(ROUND(SUM(profit), 2) AS DOUBLE) AS total_profit
 FROM {fact} GROUP BY segment""",
 }
@@ -77,8 +79,8 @@ class SalesWarehouse:
     def new_location(self, table: str) -> str:
         return f"{self.root}/{table}/load-{uuid.uuid4().hex[:12]}"
 
-    def publish(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` as a new load of ``table`` and point the catalog table at it.
+    def write(self, df: DataFrame, table: str, partition_by: str | None = None) -> str:
+        """Write ``df`` as a new load of ``table`` that no reader sees yet; returns the load's own table name.
 
         The row count is observed during the write (no second pass) and kept
         in ``written_rows``.
@@ -90,15 +92,63 @@ class SalesWarehouse:
             writer = writer.partitionBy(partition_by)
         writer.parquet(location)
         self.written_rows[table] = observed.get["rows"]
-        self.register(table, df, location, partition_by)
-        return self.table(table, df.columns)
-
-    def register(self, table: str, like: DataFrame, location: str, partition_by: str | None = None) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        load = f"{table}_{location.rsplit('-', 1)[-1]}"
         parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({_ddl(like)}) USING parquet{parts} LOCATION '{location}'")
+        self.spark.sql(f"CREATE TABLE {self.name(load)} ({_ddl(df)}) USING parquet{parts} LOCATION '{location}'")
         if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.name(load)} RECOVER PARTITIONS")
+        return load
+
+    def switch(self, table: str, load: str, columns: list[str]) -> None:
+        """Let readers of ``table`` see ``load`` from now on."""
+        names = ", ".join(f"`{c}`" for c in columns)
+        self._replace_view(table, load, f"SELECT {names} FROM {self.name(load)}")
+
+    def _replace_view(self, table: str, load: str, sql: str) -> None:
+        if self.exists(table) and self.spark.catalog.getTable(f"{self.database}.{table}").tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {self.name(table)}")  # from before loads had names of their own
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('load' = '{load}') AS {sql}")
+
+    def latest_load(self, table: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('load')").first()["value"]
+
+    def publish(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as a new load of ``table`` and switch readers to it."""
+        self.switch(table, self.write(df, table, partition_by), df.columns)
+        return self.table(table)
+
+    def loaded_fact(self) -> DataFrame:
+        """The fact as its latest load wrote it, before any restatement."""
+        return self.table(self.latest_load("fact_orders"), self.fact().columns)
+
+    def _restated_name(self) -> str:
+        return self.latest_load("fact_orders").replace("fact_orders_", "fact_restated_")
+
+    def restated_ids(self) -> DataFrame | None:
+        """row_ids that merges into the latest load have settled so far; None before the first merge."""
+        return self.table(self._restated_name()).select("row_id") if self.exists(self._restated_name()) else None
+
+    def merge_rows(self, rows: DataFrame) -> None:
+        """Let ``rows`` (fact columns and ``gone``) stand for all fact rows with their row_ids.
+
+        A row that is ``gone`` has no successor. The rows are written first and
+        then join the fact in one catalog step: a merge that stops before it
+        has no effect and can simply run again.
+        """
+        load, restated, columns = self.latest_load("fact_orders"), self._restated_name(), self.fact().columns
+        if not self.exists(restated):
+            self.spark.sql(f"CREATE TABLE {self.name(restated)} ({_ddl(rows)}, merge bigint) USING parquet "
+                           f"PARTITIONED BY (merge) LOCATION '{self.new_location(restated)}'")
+        names = ", ".join(f"`{c}`" for c in columns)
+        latest = (f"SELECT row_id, MAX_BY(STRUCT(gone, {names}), merge) AS last FROM {self.name(restated)} GROUP BY row_id")
+        self._replace_view("fact_orders", load, f"""
+SELECT {names} FROM {self.name(load)} loaded LEFT ANTI JOIN {self.name(restated)} r ON loaded.row_id = r.row_id
+UNION ALL SELECT {", ".join(f"last.`{c}`" for c in columns)} FROM ({latest}) WHERE NOT last.gone""")
+        merges = [int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(restated)}").collect()]
+        location = self.new_location(restated)
+        rows.write.mode("errorifexists").parquet(location)
+        self.spark.sql(f"ALTER TABLE {self.name(restated)} ADD PARTITION (merge = {max(merges, default=0) + 1}) "
+                       f"LOCATION '{location}'")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
@@ -115,11 +165,8 @@ class SalesWarehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {text}")
 
     def fact(self) -> DataFrame:
-        """The fact table with year back in front of month (partition columns are read last)."""
-        df = self.table("fact_orders")
-        cols = [c for c in df.columns if c != "year"]
-        at = cols.index("month") if "month" in cols else len(cols)
-        return df.select(*cols[:at], "year", *cols[at:])
+        """The fact with all restatements merged so far."""
+        return self.table("fact_orders")
 
     def products(self) -> DataFrame:
         return self.table("dim_products", list(PRODUCT_COLUMNS))

@@ -12,23 +12,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table; a missing table raises Spark's PATH_NOT_FOUND error."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when the scan yields fewer partitions than the cluster has cores.
-
-    A small table stored as one file with few row groups would otherwise be
-    cleaned by a few tasks; a large table already splits into many more
-    partitions than cores and is returned unchanged (no shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table, spread over the cluster's cores when it is small."""
-    return spread(read_table(spark, folder, name))

@@ -3,22 +3,19 @@
 The change stream is reduced in the streaming state store to one summary
 per row_id (latest action and latest value per field, by changed_at then
 change_id); in update mode each micro-batch delivers the summaries of the
-row_ids it touched. Those rows are recomputed from the landed fact and the
-summary and their year partitions are swapped in. Arrival order therefore
-does not matter, a re-sent change has no further effect, a replayed batch
-recomputes the same rows, and no batch rereads earlier changes.
+row_ids it touched, and those rows alone are merged. Arrival order therefore
+does not matter, a re-sent change has no further effect, and a batch that runs
+again after a failure merges the same rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.corrections import change_summary
-from tillroll.plans.restatements import rewrite_rows
+from tillroll.plans.restatements import merge_summary, settle_repeats
 from tillroll.plans.warehouse import SalesWarehouse
-from tillroll.streaming.ledger import BatchLedger
 from tillroll.streaming.schemas import LINE_CORRECTIONS_SCHEMA
 
 
@@ -30,27 +27,15 @@ def corrections_stream(spark: SparkSession, landing: str, files_per_batch: int |
 
 
 class CorrectionsMerger:
-    def __init__(self, spark: SparkSession, warehouse: SalesWarehouse, base: DataFrame, root: str):
-        self.spark = spark
+    def __init__(self, warehouse: SalesWarehouse):
         self.warehouse = warehouse
-        self.base = base
-        self.ledger = BatchLedger(spark, root)
-
-    def collapse_repeats(self) -> None:
-        """Keep repeated fact rows once (idempotent; run before the stream starts)."""
-        repeated = self.base.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        no_changes = self.spark.createDataFrame([], LINE_CORRECTIONS_SCHEMA)
-        rewrite_rows(self.warehouse, self.base, no_changes, repeated)
 
     def apply_batch(self, summaries: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed("merged", batch_id):
-            return
-        summaries = summaries.checkpoint()
-        rewritten = rewrite_rows(self.warehouse, self.base, None, summaries.select("row_id"), summary=summaries)
-        self.ledger.write(self.spark.createDataFrame([(batch_id, rewritten)], "batch_id long, partitions long"),
-                          "merged", batch_id)
+        # the state store must be read once only
+        merge_summary(self.warehouse, summaries.checkpoint())
 
     def start(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        settle_repeats(self.warehouse)
         summaries = change_summary(changes, dedupe=False)
         writer = (summaries.writeStream.outputMode("update").foreachBatch(self.apply_batch)
                   .option("checkpointLocation", checkpoint))
