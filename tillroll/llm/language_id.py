@@ -96,8 +96,8 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether the text reads like that language at all."""
-        entropy, n = self.entropy(text)
-        if not n or not self.languages:
+        entropy, n = self.entropy(text) if self.languages else (None, 0)
+        if not n:
             return UNKNOWN, 0.0, False
         best = int(entropy.argmin())
         # odds over a phrase: over a whole text they would be 0 or 1 for any but the shortest

@@ -140,5 +140,7 @@ def signature_rules() -> tuple[Rule, ...]:
     rules = [Rule(label, word, int(rank), form.replace("{name}", name))
              for label, word, name in (_fields(x, 3) for x in NAMES)
              for rank, form in (_fields(x, 2) for x in FORMS)]
+    # a name that holds the word licence, such as one with a version after it, needs no phrase
+    rules += [Rule(label, word, 2, name) for label, word, name in (_fields(x, 3) for x in NAMES) if "licen" in name]
     rules += [Rule(label, word, int(rank), text) for label, word, rank, text in (_fields(x, 4) for x in PASSAGES)]
     return tuple(sorted(rules, key=lambda r: -r.priority))
