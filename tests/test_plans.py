@@ -101,8 +101,8 @@ def test_scale_settings_grow_with_input():
 def test_commands_tell_by_exit_code(spark, tmp_path):
     from tillroll.plans import star as star_jobs
     # made-up CSV lines: clean ones, as many as the standard checks ask for, and a file with too few
-    head = "Order ID,Order Date,Customer ID,Customer Name,Product ID,Product Name,Category,Region,Segment,Sales,Profit,Quantity\n"
-    line = "O{0},1/5/2023,C{0},Ann,P1,Pen,Office,West,Consumer,2.5,1,1\n"
+    head = "Order ID,Order Date,Customer ID,Customer Name,Product ID,Product Name,Category,Sub-Category,Region,Segment,Sales,Profit,Quantity\n"
+    line = "O{0},1/5/2023,C{0},Ann,P1,Pen,Office,Pens,West,Consumer,2.5,1,1\n"
     (tmp_path / "clean.csv").write_text(head + "".join(line.format(i) for i in range(1200)))
     (tmp_path / "short.csv").write_text(head + line.format(1) + line.format(2))
     place = ["--warehouse", str(tmp_path / "w"), "--database"]
