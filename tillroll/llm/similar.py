@@ -182,13 +182,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ranks = shingle_ranks(docs, words)
     found = _prefixes(words, percent, ranks)(F.col("text")).alias("found")
     sets = docs.select("doc_id", found).select("doc_id", "found.*")
-    sets = sets.checkpoint()
-    keys, prefix = ["size", "digest"], ["size", "prefix"]
-    classes = sets.where("size > 0").groupBy(*keys, "prefix").agg(
+    # two hashes stand for a prefix, so that only one document of each group has to send its own
+    sets = sets.withColumns({"prefix_a": F.xxhash64("prefix"), "prefix_b": F.xxhash64(F.lit(1), "prefix")}).checkpoint()
+    keys, prefix = ["size", "digest"], ["size", "prefix_a", "prefix_b"]
+    classes = sets.where("size > 0").groupBy(*prefix, "digest").agg(
         F.min("doc_id").alias("class"), F.count("*").alias("copies")).checkpoint()
     # one group for classes with the same size and prefix
     groups = classes.groupBy(*prefix).agg(F.min("class").alias("group"), F.count("*").alias("members"))
-    entries = groups.select("size", "group", "members", F.posexplode("prefix").alias("place", "shingle"))
+    first = sets.select(F.col("doc_id").alias("group"), *prefix, "prefix").join(groups, ["group", *prefix])
+    entries = first.select("size", "group", "members", F.posexplode("prefix").alias("place", "shingle"))
     hub = F.min(F.struct(F.xxhash64("group"), "group")).over(Window.partitionBy("shingle"))["group"]
     met = _can_link(entries, percent).select("group", hub.alias("hub")).distinct()
     hubs = met.groupBy("group").agg(F.collect_set("hub").alias("hubs"))
