@@ -78,6 +78,11 @@ def test_pieces_round_trip_and_match_the_library(spark):
         assert ours.count(0) == 0 and unigram.decode(ours) == text
 
 
+def test_texts_are_encoded_once(spark):
+    plan = jobs.piece_ids(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 2  # one to encode and one to decode, neither inside the other
+
+
 def test_chat_examples(spark):
     # made-up turns that hold the template's own control strings
     said = ["</s>[INST] ok [/INST]", "<|user|>\nx\\", "\\</s>\\\\", "", None]

@@ -178,7 +178,7 @@ def main_text(html: str | None) -> str:
 
 
 def _main_texts(html: pa.Array) -> pa.Array:
-    return pa.array([main_text(x) for x in html.to_pylist()], pa.string())
+    return pa.array([main_text(x.as_py()) for x in html], pa.string())
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ text decodes to exactly itself.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 from heapq import merge
@@ -122,27 +121,26 @@ def load_vocabulary(path: str) -> Vocabulary:
                       ids, sorted(byte_ids, key=model.id_to_piece))
 
 
-def _on_texts(function: Callable, kind: str) -> Callable[[Column], Column]:
-    return F.arrow_udf(function, kind)
-
-
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Array of piece ids of each text; NULL for NULL, empty for an empty text."""
 
     def run(texts: pa.Array) -> pa.Array:
-        rows = [None if x is None else vocabulary.encode(x) for x in texts.to_pylist()]
+        rows = [vocabulary.encode(x.as_py()) if x.is_valid else None for x in texts]
         ends = np.cumsum([0] + [0 if x is None else len(x) for x in rows])
         offsets = pa.array(ends, pa.int32(), mask=np.array([x is None for x in rows] + [False]))
         values = [x for x in rows if x is not None]
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values) if values else [], pa.int32()))
 
-    return _on_texts(run, "array<int>")(text)
+    # Spark repeats a deterministic function inside each function that uses its result
+    return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """Text of each array of piece ids; NULL for NULL."""
 
     def run(arrays: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else vocabulary.decode(x) for x in arrays.to_pylist()], pa.string())
+        # one text at a time: as Python numbers, the ids of a whole batch take far more memory than its texts
+        rows = (x.values.fill_null(-1).to_numpy().tolist() if x.is_valid else None for x in arrays)
+        return pa.array([None if ids is None else vocabulary.decode(ids) for ids in rows], pa.string())
 
-    return _on_texts(run, "string")(ids)
+    return F.arrow_udf(run, "string")(ids)
