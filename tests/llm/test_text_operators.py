@@ -28,6 +28,21 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+STORY = "".join(f"<p>{'Words of the story run on. ' * 8}</p>" for _ in range(8))
+MENU = "<ul>" + "<li><a href='/'>Other page</a></li>" * 6 + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    "{menu}<article><h1>Headline</h1><div>{story}</div><div><h2>After</h2><p>Short end.</p></div></article>",
+    "{menu}<article><h1>Headline</h1><section>{story}</section><section><h2>After</h2><p>Short end.</p></section></article>",
+    "<main><h1>Headline</h1><div><div>{story}</div>{menu}</div><h2>After</h2><p>Short end.</p></main>",
+    "<div>{menu}</div><div><h1>Headline</h1><div>{story}</div><h2>After</h2><p>Short end.</p></div>",
+    "<div><h1>Headline</h1><div>{menu}<div><div>{story}</div><h2>After</h2><p>Short end.</p></div></div></div>"])
+def test_short_parts_around_the_paragraphs_stay(page):
+    lines = main_text(f"<body>{page.format(menu=MENU, story=STORY)}</body>").split("\n\n")
+    assert (lines[0], len(lines), lines[-2:]) == ("Headline", 11, ["After", "Short end."])
+
+
 def test_articles_of_stored_pages(spark):
     pages = spark.read.parquet(f"{SMALL}/pages.parquet")
     got = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}

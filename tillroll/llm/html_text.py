@@ -4,7 +4,8 @@ A node's density is its characters per tag, lowered by the share of them that
 are links. Summed over a node's children it peaks at the element that holds the
 article. The lowest density on the way from there to the body is the threshold:
 other parts of the page that reach it, such as a second section, count as
-article too. Elements that declare themselves to be something else (navigation,
+article too, and so does what shares a container with the peak, such as a
+headline above the element that holds the paragraphs. Elements that declare themselves to be something else (navigation,
 adverts, forms, reader comments ...) are left out before densities are taken.
 """
 
@@ -39,6 +40,8 @@ ASIDE_WORDS = frozenset(
     "nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer contentinfo masthead header share sharing social "
     "related recommended recommendations trending widget search comment comments disqus replies respond copyright disclaimer".split())
 ARTICLE = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MENU_LINKS = 3  # so many links that hold most of an element's text make it a menu
 
 
 def _beside(name: str, attributes: str, in_article: bool) -> bool:
@@ -116,8 +119,8 @@ class Page:
         if not aside and at < len(html):
             self.texts.append((stack[-1], self.block, html[at:]))
 
-    def article(self) -> set[int]:
-        """Nodes whose whole subtree is article text."""
+    def article(self) -> tuple[set[int], set[int]]:
+        """Nodes whose subtree is article text, and nodes below them whose subtree is not."""
         n = len(self.names)
         chars, tags, link_chars, link_tags = [0] * n, [1] * n, [0] * n, [0] * n
         for node, _, text in self.texts:
@@ -150,7 +153,42 @@ class Page:
             up = self.parents[node]
             if sums[best[node]] > sums[best[up]]:
                 best[up] = best[node]
-        return {best[i] for i in range(n) if laid_out[i] and chars[i] and density[i] >= threshold} | {peak}
+        chosen = {best[i] for i in range(n) if laid_out[i] and chars[i] and density[i] >= threshold} | {peak}
+        links = [0] * n
+        for node in range(n - 1, 0, -1):
+            links[node] += self.names[node] == "a"
+            links[self.parents[node]] += links[node]
+        menus = {i for i in range(1, n) if laid_out[i] and links[i] >= MENU_LINKS and 2 * link_chars[i] > chars[i]}
+        around, left_out = self._container(peak, menus)
+        return chosen | around, left_out - chosen
+
+    def _container(self, peak: int, menus: set[int]) -> tuple[set[int], set[int]]:
+        """What belongs to the same article as ``peak``, and the menus in it.
+
+        That is the whole ``article`` element around it. Without one it is all of
+        ``main`` but its menus, or else the largest element around the peak that
+        has no menu beside it, and the headings that stand before that.
+        """
+        path = [peak]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        for name in ("article", "main"):
+            found = next((i for i in path if self.names[i] == name), None)
+            if found is not None:
+                beside = {i for i in menus if self.parents[i] in path and i not in path}
+                return {found}, beside if name == "main" else set()
+        children: dict[int, list[int]] = {}
+        for node in range(1, len(self.names)):
+            children.setdefault(self.parents[node], []).append(node)
+        around, whole = {peak}, True
+        for below, node in zip(path, path[1:]):
+            whole = whole and self.names[node] not in ("#page", "html", "body") and menus.isdisjoint(
+                i for i in children[node] if i != below)
+            if whole:
+                around.add(node)
+            else:
+                around.update(i for i in children[node] if i < below and self.names[i] in HEADINGS)
+        return around, set()
 
     @staticmethod
     def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_links: float) -> float:
@@ -161,9 +199,9 @@ class Page:
         return chars / tags * math.log(max(1.0, chars / max(1, link_chars) * tags / max(1, link_tags)) + 1e-9, max(base, 1 + 1e-9))
 
     def main_text(self) -> str:
-        chosen, kept = self.article(), [False] * len(self.names)
+        (chosen, left_out), kept = self.article(), [False] * len(self.names)
         for node in range(len(self.names)):
-            kept[node] = node in chosen or kept[self.parents[node]]
+            kept[node] = node in chosen or kept[self.parents[node]] and node not in left_out
         blocks: dict[int, list[str]] = {}
         for node, block, text in self.texts:
             if kept[node]:
