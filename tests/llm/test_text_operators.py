@@ -43,6 +43,22 @@ def test_short_parts_around_the_paragraphs_stay(page):
     assert (lines[0], len(lines), lines[-2:]) == ("Headline", 11, ["After", "Short end."])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><h1>Headline</h1>{story}<h2>After</h2><p>Short end.</p></div><div class=sidebar>Other news</div>",
+    "<div class='page has-sidebar comments-open'><article><h1>Headline</h1>{story}<h2>After</h2><p>Short end.</p></article></div>",
+    "<article><div class=post-header><h1>Headline</h1></div>{story}<h2 id=related-work>After</h2><p>Short end.</p>"
+    "<div class=related><a href=/>Other page</a></div></article><div id=comments>{story}{story}</div>",
+    "<div><div class=post-header><h1>Headline</h1></div>{story}<section id=x><h2 id=related-work>After</h2><p>Short end.</p></section></div>"
+    "<div id=comments><article>{story}{story}</article></div>",
+    "<div class='page comments-open'><div class='content has-sidebar'><h1>Headline</h1>{story}<h2>After</h2><p>Short end.</p></div>"
+    "<div class=sidebar><article>Other news</article></div></div><p>Imprint</p>",
+    "<form id=aspnetForm><div><h1>Headline</h1>{story}<h2>After</h2><p>Short end.</p></div>"
+    "<label>Your name</label><select><option>One</select><button>Send</button></form>"])
+def test_names_alone_drop_no_article(page):
+    lines = main_text(f"<body>{page.format(story=STORY)}</body>").split("\n\n")
+    assert (lines[0], len(lines), lines[-2:]) == ("Headline", 11, ["After", "Short end."])
+
+
 def test_articles_of_stored_pages(spark):
     pages = spark.read.parquet(f"{SMALL}/pages.parquet")
     got = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}

@@ -5,8 +5,10 @@ are links. Summed over a node's children it peaks at the element that holds the
 article. The lowest density on the way from there to the body is the threshold:
 other parts of the page that reach it, such as a second section, count as
 article too, and so does what shares a container with the peak, such as a
-headline above the element that holds the paragraphs. Elements that declare themselves to be something else (navigation,
-adverts, forms, reader comments ...) are left out before densities are taken.
+headline above the element that holds the paragraphs. Elements that declare
+themselves to be something else (navigation, adverts, forms, reader comments ...)
+are left out before densities are taken. A class or id alone does not settle
+that: ``has-sidebar`` can stand on the element around the whole article.
 """
 
 from __future__ import annotations
@@ -32,32 +34,37 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 # elements that never hold article text
 ASIDE_TAGS = frozenset(
-    "head script style title noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
+    "head script style title noscript template nav footer aside button select textarea iframe svg canvas object dialog menu".split())
 # words of class, id and role names that mark something beside the article
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login sidebar rail complementary menu "
     "nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer contentinfo masthead header share sharing social "
     "related recommended recommendations trending widget search comment comments disqus replies respond copyright disclaimer".split())
+# those of them that readers' comments go by, which can be longer than the article
+READER_WORDS = frozenset("comment comments disqus replies respond".split())
+# those that parts of an article go by too, and words that say of what a header is
+PART_WORDS = frozenset("header related notice notices alert search navigation".split())
+WHOLE_WORDS = frozenset("article entry post story title section".split())
 ARTICLE = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MENU_LINKS = 3  # so many links that hold most of an element's text make it a menu
 
 
-def _beside(name: str, attributes: str, in_article: bool) -> bool:
+def _beside(name: str, attributes: str, in_article: bool) -> bool | set[str]:
+    """Whether an element stands beside the article, or the words that only hint at it."""
     if name in ASIDE_TAGS or name == "header" and not in_article:
         return True
-    if name in ARTICLE or not attributes:
-        return False
-    for key, value in ATTRIBUTE.findall(attributes):
+    words = {name} if name == "form" else set()
+    for key, value in ATTRIBUTE.findall(attributes) if attributes and name not in ARTICLE else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true":
             return True
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
-        if key in ("class", "id", "role") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+        if key in ("class", "id", "role"):
+            words.update(re.split(r"[^a-z]+", value))
+    return set() if name != "form" and ASIDE_WORDS.isdisjoint(words) else words
 
 
 class Page:
@@ -67,7 +74,10 @@ class Page:
         self.names, self.parents = ["#page"], [0]
         self.texts: list[tuple[int, int, str]] = []  # node, block number, text
         self.block = 0
+        self.hinted: dict[int, set[str]] = {}  # nodes that may stand beside the article, and their names
         self._read(html)
+        if self.hinted:
+            self._leave_out()
 
     def _read(self, html: str) -> None:
         stack, aside, opened = [0], 0, {}  # aside: depth at which left-out content began
@@ -114,11 +124,58 @@ class Page:
             self.parents.append(stack[-1])
             stack.append(len(self.names) - 1)
             opened[name] = opened.get(name, 0) + 1
-            if not aside and _beside(name, tag[3], bool(opened.get("article") or opened.get("main"))):
-                aside = len(stack) - 1
+            if not aside:
+                beside = _beside(name, tag[3], bool(opened.get("article") or opened.get("main")))
+                if beside is True or name in ("label", "legend") and opened.get("form"):
+                    aside = len(stack) - 1
+                elif beside:
+                    self.hinted[stack[-1]] = beside
         if not aside and at < len(html):
             self.texts.append((stack[-1], self.block, html[at:]))
 
+    def _leave_out(self) -> None:
+        """Drop the text of hinted elements, but for those around the article and the parts of it."""
+        n = len(self.names)
+        chars, links, last = [0] * n, [0] * n, list(range(n))  # last: the last node below each
+        linked, inside, hinted, readers = ([False] * n for _ in range(4))
+        for node in range(1, n):
+            up = self.parents[node]
+            linked[node] = linked[up] or self.names[node] == "a"
+            inside[node] = inside[up] or self.names[up] in ("article", "main")
+            hinted[node] = hinted[up] or node in self.hinted
+        for node, _, text in self.texts:
+            chars[node] += len(text.strip())
+        plain = sum(chars[i] for i in range(n) if not hinted[i])
+        own = chars.copy()
+        for node in range(n - 1, 0, -1):
+            up = self.parents[node]
+            links[node] = chars[node] if linked[node] else links[node]
+            chars[up], links[up], last[up] = chars[up] + chars[node], links[up] + links[node], max(last[up], last[node])
+        # an element with the page's title or all of its text is more than readers' comments
+        title = self.names.index("h1") if "h1" in self.names else 0
+        for node in range(1, n):
+            readers[node] = readers[self.parents[node]] or not READER_WORDS.isdisjoint(self.hinted.get(node, ())) and not (
+                node < title <= last[node] or not plain and 2 * chars[node] > chars[0])
+        said = sum(own[i] for i in range(n) if not readers[i])
+        declared = max((i for i in range(n) if self.names[i] in ("article", "main") and not readers[i] and 4 * chars[i] > said),
+                       key=lambda i: (self.names[i] == "article", chars[i]), default=None)
+
+        def stays(node: int, words: set[str]) -> bool:
+            if readers[node]:
+                return False
+            if declared is not None and (node < declared <= last[node] or not inside[node]):
+                return node < declared <= last[node]
+            if self.names[node] in HEADINGS or 2 * chars[node] > said:
+                return True
+            named = ASIDE_WORDS & words
+            return ("form" not in words and 2 * links[node] <= chars[node] and named <= PART_WORDS
+                    and (inside[node] or named == {"header"} and not WHOLE_WORDS.isdisjoint(words)))
+
+        gone = [False] * n
+        for node in range(1, n):
+            gone[node] = gone[self.parents[node]] or node in self.hinted and not stays(node, self.hinted[node])
+        self.texts = [x for x in self.texts if not gone[x[0]]]
+
     def article(self) -> tuple[set[int], set[int]]:
         """Nodes whose subtree is article text, and nodes below them whose subtree is not."""
         n = len(self.names)
