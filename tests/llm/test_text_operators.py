@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat, html_text, jobs, language_id, licences, neighbours, pieces, warc
+from tillroll.llm import chat, html_text, jobs, language_id, licence_rules, licences, neighbours, pieces, warc
 from tillroll.llm.html_text import main_text
 
 from tests.conftest import DATA_DIR, SMALL
@@ -78,6 +78,36 @@ def test_licences(spark):
     assert tuple(got[5])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def spellings(pattern):
+    """Every text that a pattern of groups, classes and question marks matches."""
+    part = (re.search(r"\(\?:([^()]*)\)(\??)", pattern) or re.search(r"\[([^]]*)\](\??)", pattern) or re.search(r"([^?])(\?)", pattern))
+    if not part:
+        return set(pattern.split("|"))
+    inner = {"(": part[1].split("|"), "[": part[1].replace("0-9", "7")}.get(part[0][0], [part[1]])
+    if part[0][0] == "(":
+        inner = {x for choice in inner for x in spellings(choice)}
+    return {x for choice in {*inner, *([""] if part[2] else [])}
+            for x in spellings(pattern[:part.start()] + choice + pattern[part.end():])}
+
+
+def test_licence_keywords_are_in_all_that_their_rules_match(spark):
+    rules = [r for r in licence_rules.signature_rules() if "terms (?:and" not in r.pattern]
+    found = [(r, text) for r in rules for text in spellings(r.pattern)]
+    assert all(re.fullmatch(r.pattern, text) for r, text in found)
+    assert [(r.label, text) for r, text in found if f" {r.keyword}" not in f" {text}"] == []
+    longest = [max(spellings(r.pattern), key=len) for r in rules]
+    docs = spark.createDataFrame(list(enumerate(longest)), "doc_id long, text string")
+    assert [longest[r["doc_id"]] for r in licences.scan(docs).where("score = 0").collect()] == []
+
+
+@pytest.mark.parametrize("text,label", [
+    ("Creative Commons Attribution-ShareAlike License", "cc-by-sa"), ("Creative Commons Attribution-Non-Commercial License", "cc-by-nc"),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License", "cc-by-sa"), ("released under the GNU GPL", "gpl"),
+    ("released under the LGPL", "lgpl"), ("the GNU AGPL license", "agpl"), ("released under the GPL version 3", "gpl-3.0")])
+def test_licence_spellings(spark, text, label):
+    assert licences.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["labels"] == label
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(DATA_DIR, "sf0.01", "documents.parquet"))
     found = jobs.document_languages(spark, os.path.join(DATA_DIR, "sf0.01")).join(docs, "doc_id").where("held_out AND lang IS NOT NULL")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# label | keyword that must occur in the text | pattern of the name; names without a version come last in a family
+# label | keyword that begins a word in every match | pattern of the name; names without a version come last in a family
 NAMES = """
 apache-2.0 | apache | apache(?: software)?(?: licen[sc]e)?(?: version)? v?2(?: 0)?
 apache-1.1 | apache | apache(?: software)?(?: licen[sc]e)?(?: version)? v?1 1
@@ -25,18 +25,21 @@ bsd-4-clause | bsd | (?:(?:4|four) clause|original|old) bsd|bsd (?:4|four) claus
 bsd | bsd | (?:the )?bsd(?: style)?
 agpl-3.0 | affero | (?:gnu )?affero general public licen[sc]e(?: version)? v?3(?: 0)?
 agpl | affero | (?:gnu )?affero general public
-agpl-3.0 | agpl | (?:gnu )?agpl ?v?3(?: 0)?
+agpl-3.0 | agpl | (?:gnu )?agpl ?(?:version )?v?3(?: 0)?
+agpl | agpl | (?:gnu )?agpl
 lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[sc]e(?: version)? v?3(?: 0)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e(?: version)? v?2 1
 lgpl | lesser | (?:gnu )?lesser general public
 lgpl-2.0 | library | (?:gnu )?library general public
-lgpl-3.0 | lgpl | (?:gnu )?lgpl ?v?3(?: 0)?
-lgpl-2.1 | lgpl | (?:gnu )?lgpl ?v?2 1
+lgpl-3.0 | lgpl | (?:gnu )?lgpl ?(?:version )?v?3(?: 0)?
+lgpl-2.1 | lgpl | (?:gnu )?lgpl ?(?:version )?v?2 1
+lgpl | lgpl | (?:gnu )?lgpl
 gpl-3.0 | general | (?:gnu )?general public licen[sc]e(?: version)? v?3(?: 0)?
 gpl-2.0 | general | (?:gnu )?general public licen[sc]e(?: version)? v?2(?: 0)?
 gpl | general | (?:gnu )?general public
-gpl-3.0 | gpl | (?:gnu )?gpl ?v?3(?: 0)?
-gpl-2.0 | gpl | (?:gnu )?gpl ?v?2(?: 0)?
+gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version )?v?3(?: 0)?
+gpl-2.0 | gpl | (?:gnu )?gpl ?(?:version )?v?2(?: 0)?
+gpl | gpl | (?:gnu )?gpl
 gfdl | documentation | (?:gnu )?free documentation
 mpl-2.0 | mozilla | mozilla public licen[sc]e(?: version)? v?2(?: 0)?
 mpl-1.1 | mozilla | mozilla public licen[sc]e(?: version)? v?1 1
@@ -79,10 +82,10 @@ qpl-1.0 | public | q public
 sleepycat | sleepycat | (?:the )?sleepycat
 w3c | w3c | w3c software(?: notice and)?
 cc0 | cc0 | cc0(?: 1 0)?(?: universal)?
-cc-by-nc-nd | noncommercial | (?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s(?: works)?
-cc-by-nc-sa | noncommercial | (?:creative commons )?attribution non ?commercial share ?alike
-cc-by-nc | noncommercial | (?:creative commons )?attribution non ?commercial
-cc-by-sa | alike | (?:creative commons )?attribution share ?alike
+cc-by-nc-nd | attribution | (?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s(?: works)?
+cc-by-nc-sa | attribution | (?:creative commons )?attribution non ?commercial share ?alike
+cc-by-nc | attribution | (?:creative commons )?attribution non ?commercial
+cc-by-sa | attribution | (?:creative commons )?attribution share ?alike
 cc-by-nd | attribution | (?:creative commons )?attribution no ?deriv(?:ative)?s
 cc-by-nc-nd | cc | cc by nc nd
 cc-by-nc-sa | cc | cc by nc sa
@@ -113,7 +116,7 @@ mpl-2.0 | source | 5 | this source code form is subject to the terms of the mozi
 unlicense | unencumbered | 5 | this is free and unencumbered software released into the public domain
 zlib | express | 5 | this software is provided as is without any express or implied warranty in no event will the authors
 bsl-1.0 | boost | 5 | distributed under the boost software license version 1 0
-cc-by-sa | wikipedia | 5 | text is available under the creative commons attribution sharealike license
+cc-by-sa | creative | 5 | text is available under the creative commons attribution sharealike license
 public-domain | domain | 2 | (?:dedicated to|released into|placed in|in) the public domain
 warranty-disclaimer | warranty | 1 | (?:without|no) warranty of any kind
 copyright | copyright | 1 | copyright (?:c )?(?:19|20)[0-9][0-9]
