@@ -103,6 +103,15 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, mixing.mix(sizes, weights).collect())) == sorted(map(str, got))
 
 
+def test_a_dominant_document_does_not_end_the_sample(spark):
+    # 12 sources of 50 documents, one of which has about a fifth of the words
+    rows = [(100 * s + i, f"s{s:02}", 1200 if i == 0 else 60 + (i * 37 + s) % 50) for s in range(12) for i in range(50)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = mixing.cyclic_weights(sizes, (1,))
+    got = mixing.mix(sizes, weights, share=0.5).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(got) == 12 and max(abs(r["sum(taken)"] - r["max(target)"]) for r in got) <= 60
+
+
 def test_mix_of_odd_documents(spark):
     docs = made_up(spark)
     sizes = mixing.document_sizes(docs)

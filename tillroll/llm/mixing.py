@@ -3,8 +3,9 @@
 Every source gets a target number of words. Whole copies that all its documents
 are sure of come first; the rest is a Pareto order sample: documents are ranked
 by the odds of a random number over the odds of their inclusion, and taken in
-that order until the words are used up. The random number is a hash of the
-document's id, so a rerun gives the same mix.
+that order until the words are used up. A document too long for the words still
+missing is passed over, and shorter ones after it fill the gap. The random
+number is a hash of the document's id, so a rerun gives the same mix.
 
 A source is never gathered in one task. Its documents are cut into ``BINS``
 ranges of the ranking value, the range in which the words run out is found from
@@ -81,37 +82,78 @@ def mix(sizes: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2,
     # odds / (1 + odds) lies between 0 and 1, with the end of the sample near the middle
     rows = rows.withColumn("bin", F.floor(F.col("odds") / (1 + F.col("odds")) * BINS))
 
-    along = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("words")).select(
-        F.col("source").alias("in_source"), F.col("bin").alias("in_bin"),
-        F.coalesce(F.sum("words").over(along), F.lit(0)).alias("before"))
     inside = Window.partitionBy("source", "bin").orderBy("odds", "doc_id", "size")
-    ranked = rows.join(bins, F.col("source").eqNullSafe(F.col("in_source"))
-                       & F.col("bin").eqNullSafe(F.col("in_bin")), "left")
-    ranked = ranked.withColumn("place", F.row_number().over(inside)).withColumn(
-        "sampled", (F.col("size") > 0) & (F.col("before") + F.sum("size").over(
-            inside.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("rest")))
-    ranked = ranked.select("doc_id", "source", "size", "source_size", "target", "whole", "rest", "bin", "place",
-                           F.coalesce("sampled", F.lit(False)).alias("sampled")).checkpoint()
-
-    # the document that comes nearest to the words still missing completes the source
-    gaps = ranked.groupBy("source").agg(
-        (F.max("rest") - F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0))).alias("gap")).select(
-        F.col("source").alias("short"), "gap")
-    left = ranked.where("NOT sampled AND size > 0").join(gaps, F.col("source").eqNullSafe(F.col("short")))
-    miss = F.abs(F.col("size") - F.col("gap"))
-    last = left.where(miss < F.col("gap")).groupBy("source").agg(
-        F.min(F.struct(miss.alias("miss"), "bin", "place")).alias("pick")).select(
-        F.col("source").alias("ends"), F.col("pick.bin").alias("end_bin"), F.col("pick.place").alias("end_place"))
-    ends = (F.col("source").eqNullSafe(F.col("ends")) & (F.col("bin") == F.col("end_bin"))
-            & (F.col("place") == F.col("end_place")))
-    copies = F.coalesce("whole", F.lit(0)) + (F.col("sampled") | F.col("end_bin").isNotNull()).cast("long")
-    return ranked.join(last, ends, "left").select(
+    ranked = rows.withColumn("place", F.row_number().over(inside)).select(
+        "doc_id", "source", "size", "source_size", "target", "whole", "rest", "bin", "place").checkpoint()
+    ends = _sample(ranked, plan.select(F.col("planned").alias("of"), F.col("rest").alias("gap")))
+    copies = F.coalesce("whole", F.lit(0)) + F.coalesce(_taken(), F.lit(False)).cast("long")
+    return ranked.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "source", "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"), copies.alias("copies"),
         (copies * F.col("size")).alias("taken"))
 
 
+def _taken() -> Column:
+    """Whether a ranked document is in its source's sample: before a cut that it is short enough for, or picked."""
+    at = F.struct("bin", "place")
+    return (F.col("size") > 0) & (F.exists("cuts", lambda c: (F.col("size") <= c["most"]) & (at < c["end"]))
+                                  | F.array_contains("picks", at))
+
+
+def _sample(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``of, gap, cuts, picks`` by source: what ``_taken`` needs, and the words still missing.
+
+    The first pass along the ranking takes documents until one does not fit.
+    Each later pass takes those of at most half the gap, which leaves less than
+    half of it or none of them, so few passes are needed. Then only longer ones
+    are left, and at most two of them, chosen by size, come nearer to the target.
+    """
+    place = "struct<bin: bigint, place: int>"
+    state = gaps.select("of", "gap", F.col("gap").alias("most"),
+                        F.array().cast(f"array<struct<most: double, end: {place}>>").alias("cuts"),
+                        F.array().cast(f"array<{place}>").alias("picks")).checkpoint()
+    of = F.col("source").eqNullSafe(F.col("of"))
+    along = Window.partitionBy("source").orderBy("bin")
+    while True:
+        left = ranked.select("source", "size", "bin", "place").join(state, of).where(
+            (F.col("size") > 0) & (F.col("size") <= F.col("most")) & ~_taken()).select("source", "size", "bin", "place", "gap")
+        bins = left.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("gap").alias("gap")).withColumn(
+            "upto", F.sum("words").over(along))
+        full = F.col("upto") > F.col("gap")
+        # the bin in which the words run out, and the words before it
+        bins = bins.groupBy("source").agg(
+            F.sum("words").alias("words"),
+            F.min(F.when(full, F.struct("bin", (F.col("upto") - F.col("words")).alias("before")))).alias("last")).select(
+            F.col("source").alias("in_source"), "words", "last").checkpoint()
+        if bins.isEmpty():
+            break
+        cut = left.join(bins.where("last IS NOT NULL"), F.col("source").eqNullSafe(F.col("in_source"))
+                        & (F.col("bin") == F.col("last.bin"))).withColumn(
+            "upto", F.col("last.before") + F.sum("size").over(Window.partitionBy("source").orderBy("place")))
+        cut = cut.where("upto > gap").groupBy("source").agg(
+            F.min(F.struct("place", "bin", (F.col("upto") - F.col("size")).alias("used"))).alias("cut")).select(
+            F.col("source").alias("cut_source"), "cut")
+        end = F.struct(F.coalesce("cut.bin", F.lit(BINS + 1)).cast("long").alias("bin"),
+                       F.coalesce("cut.place", F.lit(0)).alias("place"))
+        gap = F.col("gap") - F.coalesce("cut.used", "words", F.lit(0))
+        state = state.join(bins, F.col("of").eqNullSafe(F.col("in_source")), "left").join(
+            cut, F.col("of").eqNullSafe(F.col("cut_source")), "left").select(
+            "of", gap.alias("gap"), (gap / 2).alias("most"),
+            F.when(F.col("words").isNull(), F.col("cuts")).otherwise(
+                F.array_append("cuts", F.struct(F.col("most"), end.alias("end")))).alias("cuts"), "picks").checkpoint()
+    for _ in range(2):
+        miss = F.abs(F.col("size") - F.col("gap"))
+        near = ranked.select("source", "size", "bin", "place").join(state, of).where(
+            (F.col("size") > 0) & (miss < F.col("gap")) & ~_taken()).groupBy("source").agg(
+            F.min(F.struct(miss.alias("miss"), "bin", "place", "size")).alias("pick")).select(
+            F.col("source").alias("in_source"), "pick")
+        state = state.join(near, F.col("of").eqNullSafe(F.col("in_source")), "left").select(
+            "of", (F.col("gap") - F.coalesce("pick.size", F.lit(0))).alias("gap"), "cuts",
+            F.when(F.col("pick").isNull(), F.col("picks")).otherwise(
+                F.array_append("picks", F.struct("pick.bin", "pick.place"))).alias("picks")).checkpoint()
+    return state
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size`` of a table of documents, read in one pass."""
     return docs.select(docs["doc_id"], docs["source"], word_count(docs["text"]).alias("size"))
