@@ -120,6 +120,13 @@ def test_languages_of_held_out_documents(spark):
     assert language_id.fit(docs.limit(0)).predict("text") == ("und", 0.0, False)
 
 
+def test_every_labelled_language_is_learned(spark):
+    # made-up languages, each with one document in letters of its own
+    rows = [(i, f"l{i:03}", "".join(chr(0x4E00 + 20 * i + j % 20) for j in range(60))) for i in range(210)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert [model.predict(text)[::2] for _, _, text in rows] == [(lang, True) for _, lang, _ in rows]
+
+
 def test_pieces_round_trip_and_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(path)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 ORDER = 4
 SYMBOL_BITS = 16
 UNKNOWN = "und"
-# Bounds of what is learned from: documents per language, languages, and n-grams per language.
-DOCS_PER_LANGUAGE, MOST_LANGUAGES, GRAMS_PER_LANGUAGE = 400, 200, 200_000
+# Bounds of what is learned from: documents and n-grams per language.
+DOCS_PER_LANGUAGE, GRAMS_PER_LANGUAGE = 400, 200_000
 SLACK = 8.0  # standard deviations above a language's usual bits per character at which a text is rejected
 
 
@@ -159,20 +159,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame) -> Model:
     """Learn from the ``text`` and ``lang`` of labelled ``docs``.
 
-    The texts are those of up to ``DOCS_PER_LANGUAGE`` documents of each of the
-    ``MOST_LANGUAGES`` most frequent languages, chosen by a hash of ``doc_id``;
-    every fifth of them only calibrates the rejection. Rows without text or
-    language teach nothing; without any others the model has no languages.
+    The texts are those of up to ``DOCS_PER_LANGUAGE`` documents of every
+    language, chosen by a hash of ``doc_id``; every fifth of a language's only
+    calibrates the rejection, so one with fewer than five learns from them all.
+    Rows without a letter or a language teach nothing; without any others the
+    model has no languages.
     """
-    rows = docs.select(docs["doc_id"], docs["lang"], docs["text"]).where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = docs.select(docs["doc_id"], docs["lang"], docs["text"]).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     pick = F.xxhash64("doc_id")
-    by_size = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     chosen = rows.select("lang", "doc_id", pick.alias("pick")).withColumn(
         "place", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "doc_id"))).where(
-        F.col("place") <= DOCS_PER_LANGUAGE).join(by_size, "lang", "left_semi")
-    # at most DOCS_PER_LANGUAGE * MOST_LANGUAGES ids
-    sample = rows.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
-    calibrates = F.pmod(pick, F.lit(5)) == 0
+        F.col("place") <= DOCS_PER_LANGUAGE).groupBy("lang", "doc_id").agg(F.min("place").alias("place"))
+    # at most DOCS_PER_LANGUAGE ids a language
+    sample = rows.join(F.broadcast(chosen), ["lang", "doc_id"])
+    calibrates = F.col("place") % 5 == 0
     counted = sample.where(~calibrates).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn(
