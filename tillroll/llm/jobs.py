@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (chat, exact_dedup, html_text, language_id, licences, mixing, neighbours, pieces, similar,
-                          warc)
+from tillroll.llm import (chat, exact_dedup, filter_audit, html_text, language_id, licences, mixing, neighbours, pieces,
+                          similar, warc)
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where("NOT held_out"))
     return docs.select("doc_id", "held_out", language_id.identify(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from every source, in every order the filters can run in."""
+    return filter_audit.audit_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
