@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (chat, exact_dedup, filter_audit, html_text, language_id, licences, mixing, neighbours, pieces,
-                          similar, warc)
+from tillroll.llm import (chat, exact_dedup, filter_audit, html_text, language_id, licences, mixing, neighbours,
+                          personal_data, pieces, similar, warc)
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each text filter removes from every source, in every order the filters can run in."""
     return filter_audit.audit_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, numbers and accounts of people in every document."""
+    return personal_data.summary(read_table(spark, folder, "documents"))
