@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 ORDER = 4
 SYMBOL_BITS = 16
 UNKNOWN = "und"
-# Bounds of what is learned from: documents and n-grams per language.
-DOCS_PER_LANGUAGE, GRAMS_PER_LANGUAGE = 400, 200_000
+DOCS_PER_LANGUAGE = 400  # documents of a language that are learned from
 SLACK = 8.0  # standard deviations above a language's usual bits per character at which a text is rejected
 
 
@@ -175,9 +174,7 @@ def fit(docs: DataFrame) -> Model:
     sample = rows.join(F.broadcast(chosen), ["lang", "doc_id"])
     calibrates = F.col("place") % 5 == 0
     counted = sample.where(~calibrates).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn(
-        "place", F.row_number().over(top)).where(F.col("place") <= GRAMS_PER_LANGUAGE).drop("place").toArrow()
+    table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     grams = {}
     for language in table["lang"].unique().to_pylist():
         own = table.filter(pa.compute.equal(table["lang"], language))
@@ -223,6 +220,11 @@ def identify(text: Column, model: Model) -> Column:
 
 
 def keep_known(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` whose text reads like one of the model's languages, with their own columns."""
+    """The rows of ``docs`` whose text reads like one of the model's languages, with their own columns.
+
+    A model without languages, learned from a corpus without labels, can't judge and keeps every row.
+    """
+    if not model.languages:
+        return docs
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), identify(docs["text"], model).alias("found"))
     return rows.where("found.accepted").select("row.*")

@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
+from tillroll.llm.known_ids import mark_possible
 from tillroll.llm.shingles import shingle_sets
+from tillroll.llm.stored import stored
 from tillroll.session import checkpoint_root
 
 COUNTER_BITS, PARTS = 22, 16   # counters of shingle frequencies, and parts in which they are added up
@@ -203,7 +205,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("class", "copies", "hubs", "hub", "block", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high"))
-    texts = docs.withColumnRenamed("doc_id", "class")
+    # only texts that have others to be compared with are moved
+    texts = mark_possible(docs, "doc_id", dealt.select("class")).where("possible").select(F.col("doc_id").alias("class"), "text")
     compared = dealt.join(texts, "class").groupBy("hub", "low", "high").applyInArrow(
         _link(words, percent), "class long, root long, links long").checkpoint()
 
@@ -219,5 +222,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without those that link, directly or not, to a document with a smaller id."""
-    gone = near_duplicates(docs, words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    gone = stored(near_duplicates(docs, words, percent).where("doc_id <> component_id").select(
+        F.col("doc_id").alias("gone")), "near-duplicates")
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    rows = mark_possible(docs.select(docs["doc_id"].alias("id"), row), "id", gone)
+    checked = rows.where("possible").join(gone, F.col("id") == F.col("gone"), "left_anti")
+    return rows.where("NOT possible").union(checked).select("row.*")
