@@ -34,6 +34,8 @@ BUSINESS_COLUMNS = (
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "segment")
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "sub_category")
 GEOGRAPHY_COLUMNS = ("postal_code", "city", "state", "region", "country")
+# Text that the fact keeps even where it reads like a missing value.
+AS_LANDED = ("ship_mode",)
 CALENDAR_COLUMNS = ("year", "month", "year_month")
 
 
@@ -62,7 +64,7 @@ def _clean_column(raw: DataFrame, name: str):
         if not isinstance(dtype, StringType):
             return F.coalesce(c.try_cast(MONEY), F.lit(0).cast(MONEY)).alias(name)
         return parse_measure(null_tokens(c)).alias(name)
-    if isinstance(dtype, StringType):
+    if isinstance(dtype, StringType) and name not in AS_LANDED:
         return null_tokens(c).alias(name)
     return c
 
@@ -153,6 +155,8 @@ def _sql_fact_select(source: str, leading: tuple[str, ...], trailing: tuple[str,
             items.append(f"{_sql_date(name)} AS {name}")
         elif name in MEASURE_COLUMNS:
             items.append(f"{_sql_measure(name)} AS {name}")
+        elif name in AS_LANDED:
+            items.append(name)
         else:
             items.append(f"{_sql_null_tokens(name)} AS {name}")
     items.extend(trailing)
@@ -188,3 +192,6 @@ p AS (SELECT DISTINCT product_id, product_name, category, sub_category FROM f WH
 SELECT f.row_id, f.product_name, p.product_id, p.category, p.sub_category, f.sales, f.quantity, f.profit
 FROM f LEFT JOIN p ON f.product_name = p.product_name
 """
+# The fact with its dates as text, as it is exported.
+FACT_WITH_TEXT_DATES_SQL = over_fact("""
+SELECT * REPLACE (strftime(order_date, '%Y-%m-%d') AS order_date, strftime(ship_date, '%Y-%m-%d') AS ship_date) FROM fact_orders""")

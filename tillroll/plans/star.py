@@ -2,7 +2,7 @@
 
     python -m tillroll.plans.star daily LANDED_FOLDER --warehouse FOLDER     refresh from landed lines, then validate
     python -m tillroll.plans.star csv FILE_OR_FOLDER --warehouse FOLDER      refresh from sales CSV, then validate
-    python -m tillroll.plans.star validate --warehouse FOLDER                validate the star as it is
+    python -m tillroll.plans.star validate --database NAME                   validate the star as it is
 
 Each exits with status 1 when any post-load check does not pass or the star is missing.
 """
@@ -26,7 +26,7 @@ from tillroll.operators.fact import (
 )
 from tillroll.operators.quality import QualityGateError, default_rules, enabled_rules, evaluate_rules
 from tillroll.operators.reports import REPORT_VIEWS
-from tillroll.plans.warehouse import STAR_TABLES, SalesWarehouse
+from tillroll.plans.warehouse import STAR_TABLES, SalesWarehouse, read_report
 from tillroll.session import apply_settings, input_bytes, scale_settings
 from tillroll.sources.sales_csv import read_sales_csv
 from tillroll.sources.tables import read_table
@@ -56,14 +56,18 @@ def refreshed_audit(raw: DataFrame, warehouse: SalesWarehouse) -> DataFrame:
 
 
 def refresh_star(spark: SparkSession, raw: DataFrame, warehouse: SalesWarehouse) -> Star:
-    """Clean ``raw`` into the fact (partitioned by year), derive the dimensions from the
-    written fact, and publish them with the four report views. All tables are written
-    before readers see any of them."""
+    """Clean ``raw`` into the fact and publish the star over it."""
     extracted = Observation("raw_rows")
-    raw = raw.observe(extracted, F.count(F.lit(1)).alias("rows"))
-    built = build_fact(raw)
-    loads = {"fact_orders": (warehouse.write(built, "fact_orders", partition_by="year"), built.columns)}
+    star = publish_star(build_fact(raw.observe(extracted, F.count(F.lit(1)).alias("rows"))), warehouse)
     warehouse.written_rows["raw_rows"] = extracted.get["rows"]
+    return star
+
+
+def publish_star(built: DataFrame, warehouse: SalesWarehouse) -> Star:
+    """Write the fact ``built`` (partitioned by year), derive the dimensions from what was
+    written, and publish them with the four report views. All tables are written before
+    readers see any of them."""
+    loads = {"fact_orders": (warehouse.write(built, "fact_orders", partition_by="year"), built.columns)}
     fact = warehouse.table(loads["fact_orders"][0], built.columns)
     dims = {"dim_customers": dim_customers(fact), "dim_products": dim_products(fact), "dim_geography": dim_geography(fact)}
     for name, dim in dims.items():
@@ -92,8 +96,15 @@ def star_full_refresh(spark: SparkSession, source: str, warehouse: SalesWarehous
 
 
 def csv_refresh(spark: SparkSession, path: str, warehouse: SalesWarehouse) -> tuple[Star, DataFrame]:
-    """Full refresh from sales CSV file(s) at ``path``; logs and returns the row-count audit."""
-    return _refresh(spark, read_sales_csv(spark, path), warehouse)
+    """Full refresh from sales CSV file(s) at ``path``; logs and returns the row-count audit.
+
+    In a file an NA token means a missing value in every column. A column
+    ``row_id`` becomes a number.
+    """
+    raw = clean_text_columns(read_sales_csv(spark, path))
+    if "row_id" in raw.columns:
+        raw = raw.withColumn("row_id", F.col("row_id").try_cast("bigint"))
+    return _refresh(spark, raw, warehouse)
 
 
 def post_load_relations(warehouse: SalesWarehouse) -> dict:
@@ -109,6 +120,28 @@ def validate_star(spark: SparkSession, rules: DataFrame, warehouse: SalesWarehou
     return evaluate_rules(spark, enabled_rules(rules, "post_load"), post_load_relations(warehouse))
 
 
+def validate_stored(spark: SparkSession, databases: list[str], rules: DataFrame) -> DataFrame:
+    """Judge stored stars as they are: ``database, passed, failed, failed_rules, exit_code``, one row each.
+
+    Nothing is loaded, repaired or created. A check that fails or can't run
+    gives exit code 1, and so does a database that doesn't exist, for which no
+    check runs. Every verdict and each tally is logged.
+    """
+    checks, rows = enabled_rules(rules, "post_load"), []
+    for database in databases:
+        if not spark.catalog.databaseExists(f"`{database}`"):
+            log.error("%s: no such database", database)
+            rows.append((database, 0, 0, [], 1))
+            continue
+        relations = {name: (lambda name=name: read_report(spark, name, database)) for name in STAR_TABLES + REPORT_VIEWS}
+        results = evaluate_rules(spark, checks, relations).collect()  # one row per rule
+        failed = sorted(r["rule_id"] for r in results if r["status"] != "PASS")
+        log.info("%s: %d checks hold, %d do not %s", database, len(results) - len(failed), len(failed), failed or "")
+        rows.append((database, len(results) - len(failed), len(failed), failed, int(bool(failed))))
+    return spark.createDataFrame(
+        rows, "database string, passed bigint, failed bigint, failed_rules array<bigint>, exit_code int")
+
+
 def raw_checks(spark: SparkSession, raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Pre-load checks on the landed lines, NA tokens read as NULL, before zero filling."""
     return evaluate_rules(spark, enabled_rules(rules, "raw"), {"order_lines": clean_text_columns(raw)})
@@ -135,27 +168,23 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=("daily", "csv", "validate"))
     parser.add_argument("source", nargs="?", help="daily: folder holding order_lines.parquet and check_rules.parquet; csv: CSV file or folder")
-    parser.add_argument("--warehouse", required=True, help="shared folder for the star's tables")
+    parser.add_argument("--warehouse", help="shared folder for the star's tables; validate needs none")
     parser.add_argument("--database", default="sales")
     args = parser.parse_args(argv)
-    if args.job != "validate" and not args.source:
-        parser.error(f"{args.job} needs a source")
+    if args.job != "validate" and not (args.source and args.warehouse):
+        parser.error(f"{args.job} needs a source and --warehouse")
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"sales-star-{args.job}").getOrCreate()
+    if args.job == "validate":
+        return validate_stored(spark, [args.database], default_rules(spark)).first()["exit_code"]
     warehouse = SalesWarehouse(spark, args.warehouse, args.database)
-    if args.source:
-        apply_settings(spark, scale_settings(input_bytes(spark, args.source), spark.sparkContext.defaultParallelism))
+    apply_settings(spark, scale_settings(input_bytes(spark, args.source), spark.sparkContext.defaultParallelism))
     if args.job == "daily":
         outcome = daily_run(spark, args.source, warehouse)
     else:
-        if args.job == "csv":
-            csv_refresh(spark, args.source, warehouse)
-        try:
-            report = validate_star(spark, default_rules(spark), warehouse)
-        except QualityGateError as missing:
-            log.error("%s: %s", args.database, missing)
-            return 1
-        outcome = verdict(spark, warehouse.fact().count(), report, warehouse)
+        csv_refresh(spark, args.source, warehouse)
+        report = validate_star(spark, default_rules(spark), warehouse)
+        outcome = verdict(spark, warehouse.written_rows["fact_orders"], report, warehouse)
     return 0 if outcome.first()["status"] == "SUCCESS" else 1
 
 

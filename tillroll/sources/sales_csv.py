@@ -1,7 +1,8 @@
 """Sales CSV files read with Spark's CSV reader, every column as text.
 
-The file is split across tasks like any CSV (keep ``multi_line`` off unless
-quoted fields hold newlines, which forces one task per file). Headers are
+Quoted fields can hold line breaks, so each file is read by one task; deliver a
+large export as several files. Where no field has a line break, ``multi_line``
+can be turned off and files are split across tasks. Headers are
 normalised to column names; two headers that normalise to the same name are
 an error rather than a silent rename.
 """
@@ -29,7 +30,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", mode: str = "PERMISSIVE",
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = True) -> DataFrame:
     """Read sales CSV file(s) at ``path``: header row, double-quote quoting and escaping.
 
     A missing path raises Spark's PATH_NOT_FOUND error. In the default
