@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -59,6 +60,21 @@ def test_names_alone_drop_no_article(page):
     assert (lines[0], len(lines), lines[-2:]) == ("Headline", 11, ["After", "Short end."])
 
 
+@pytest.mark.parametrize("part,stays", [
+    ("<p class='share-price'>It rose to nine.</p>", True), ("<section class='banner-history'>Banners were woven.</section>", True),
+    ("<div class='notice'>We moved to new servers.</div>", False), ("<div class='alert alert-box'>Log in to read on.</div>", False),
+    ("<div class='share-buttons'>Share this</div>", False), ("<div class='google-ad'>Buy shoes</div>", False)])
+def test_names_of_parts_within_an_article(part, stays):
+    lines = main_text(f"<body>{MENU}<article><h1>Headline</h1>{STORY}{part}<p>Short end.</p></article></body>").split("\n\n")
+    assert len(lines) == 10 + stays and lines[-1] == "Short end." and lines[0] == "Headline"
+
+
+def test_many_open_tags_take_no_longer_each():
+    began = time.perf_counter()
+    assert main_text("<article>" + "<b>x " * 80_000 + "</article>") == " ".join("x" * 80_000)
+    assert time.perf_counter() - began < 20
+
+
 def test_articles_of_stored_pages(spark):
     pages = spark.read.parquet(f"{SMALL}/pages.parquet")
     got = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}

@@ -41,10 +41,16 @@ ASIDE_WORDS = frozenset(
     "gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login sidebar rail complementary menu "
     "nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer contentinfo masthead header share sharing social "
     "related recommended recommendations trending widget search comment comments disqus replies respond copyright disclaimer".split())
+# those that say so whatever words stand beside them in a name
+ALWAYS_ASIDE = frozenset("ad ads adv advert adverts advertisement advertising adsense gdpr disqus navbar breadcrumb breadcrumbs pagination".split())
+# words of layout; any other one makes a name speak of something else, as in share-price or banner-history
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons container content footer form group head icon icons inner item items left link links "
+    "list main message module outer page panel posts right row site slot small sticky text thread top unit wrap wrapper".split())
 # those of them that readers' comments go by, which can be longer than the article
 READER_WORDS = frozenset("comment comments disqus replies respond".split())
 # those that parts of an article go by too, and words that say of what a header is
-PART_WORDS = frozenset("header related notice notices alert search navigation".split())
+PART_WORDS = frozenset("header related search navigation".split())
 WHOLE_WORDS = frozenset("article entry post story title section".split())
 ARTICLE = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -63,7 +69,10 @@ def _beside(name: str, attributes: str, in_article: bool) -> bool | set[str]:
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
         if key in ("class", "id", "role"):
-            words.update(re.split(r"[^a-z]+", value))
+            for one in value.split():
+                said = {*re.split(r"[^a-z]+", one)} - {""}
+                plain = said <= ASIDE_WORDS | LAYOUT_WORDS | WHOLE_WORDS or not ALWAYS_ASIDE.isdisjoint(said)
+                words |= said if plain else said - ASIDE_WORDS
     return set() if name != "form" and ASIDE_WORDS.isdisjoint(words) else words
 
 
@@ -108,7 +117,7 @@ class Page:
                 at = closing + 1 if stop and closing >= 0 else len(html)
                 continue
             ended = ENDS.get(name) or ({"p"} if name in BLOCKS else ())
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened.get(x) for x in ended) else ():
                 open_name = self.names[stack[depth]]
                 if open_name in ended:
                     close(depth)
@@ -232,7 +241,8 @@ class Page:
         for name in ("article", "main"):
             found = next((i for i in path if self.names[i] == name), None)
             if found is not None:
-                beside = {i for i in menus if self.parents[i] in path and i not in path}
+                on_path = set(path)
+                beside = {i for i in menus if self.parents[i] in on_path and i not in on_path}
                 return {found}, beside if name == "main" else set()
         children: dict[int, list[int]] = {}
         for node in range(1, len(self.names)):
