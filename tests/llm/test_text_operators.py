@@ -203,6 +203,23 @@ def test_merging_runs():
     assert list(warc.merge_runs([])) == []
 
 
+def test_the_graph_leads_to_the_nearest(monkeypatch):
+    monkeypatch.setattr(neighbours, "BEAM", 80)
+    draw, ids = np.random.default_rng(1), np.arange(3000)
+    vectors = draw.normal(size=(3000, 16))
+    score = vectors[:100] @ vectors.T
+    score[ids[:100], ids[:100]] = -np.inf
+    nearest = np.argsort(-score, axis=1)[:, :20]
+    shard = neighbours.Shard(ids, vectors)
+
+    def recall():
+        query, found, _ = shard.nearest(ids[:100], vectors[:100], 20)
+        return np.mean([i in nearest[q] for q, i in zip(query, found)])
+    assert recall() > 0.95
+    shard.graph.edges[:] = draw.integers(0, 3000, shard.graph.edges.shape)
+    assert recall() < 0.8  # edges to anywhere do not
+
+
 def test_neighbours_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 200)
     draw = np.random.default_rng(1)

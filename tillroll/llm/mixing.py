@@ -79,8 +79,9 @@ def mix(sizes: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2,
     part = F.least(F.greatest(F.col("rest") / F.col("source_size"), F.lit(1e-12)), F.lit(1 - 1e-12))
     odds = (chance / (1 - chance)) / (part / (1 - part))
     rows = sizes.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").withColumn("odds", odds)
-    # odds / (1 + odds) lies between 0 and 1, with the end of the sample near the middle
-    rows = rows.withColumn("bin", F.floor(F.col("odds") / (1 + F.col("odds")) * BINS))
+    # documents of a source have the same inclusion odds, so the random number alone gives their order; it fills
+    # the bins evenly, however much of the source is taken
+    rows = rows.withColumn("bin", F.floor(chance * BINS))
 
     inside = Window.partitionBy("source", "bin").orderBy("odds", "doc_id", "size")
     ranked = rows.withColumn("place", F.row_number().over(inside)).select(

@@ -201,7 +201,9 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
     stored = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), size, F.lit(False).alias("asks"), "vec_id", "vector")
     asked = rows.where("query").groupBy("vec_id").agg(F.min("vector").alias("vector")).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), size, F.lit(True).alias("asks"), "vec_id", "vector")
-    found = (stored.unionByName(asked).repartition(4 * shards, "size", "shard").sortWithinPartitions("size", "shard", "asks")
+    # every shard has a task of its own
+    found = (stored.unionByName(asked).repartitionById(shards, F.col("shard").cast("int"))
+             .sortWithinPartitions("size", "shard", "asks")
              .mapInArrow(_search_shards(k), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
