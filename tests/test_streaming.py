@@ -48,6 +48,8 @@ def test_live_reports_equal_batch_reports(spark, tmp_path):
     fact = build_fact(spark.read.parquet(f"{SMALL}/order_lines.parquet"))
     assert bag(region.report().collect()) == bag(revenue_by_region(fact).collect())
     assert bag(month.report().collect()) == bag(monthly_sales(fact).collect())
+    assert bag(region.published().collect()) == bag(region.report().collect())
+    assert bag(month.published().collect()) == bag(month.report().collect())
 
 
 def test_replayed_batch_adds_nothing(spark, tmp_path):
@@ -56,8 +58,10 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     batch = spark.read.parquet(f"{SMALL}/order_lines.parquet")
     report.apply_sums(batch, 0)
     report.apply_sums(batch, 0)
-    want = revenue_by_region(build_fact(batch)).select("region", "total_sales", "total_profit")
-    assert bag(report.report().select("region", "total_sales", "total_profit").collect()) == bag(want.collect())
+    pairs = build_fact(batch).where("order_id IS NOT NULL").select("region", "order_id").distinct()
+    report.apply_orders(pairs, 0)
+    report.apply_orders(pairs, 0)
+    assert bag(report.published().collect()) == bag(revenue_by_region(build_fact(batch)).collect())
 
 
 def test_export_files_stream(spark, tmp_path):

@@ -109,14 +109,17 @@ def join_products(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     The line's own product_id, category and sub_category are replaced by the
     dimension's. A name shared by k dimension rows yields k rows per line; a
-    NULL or unmatched name yields one row with NULL dimension attributes.
+    NULL or unmatched name yields one row with NULL dimension attributes; lines
+    without a name bypass the join, which would bring them all to one task.
     Catalyst picks broadcast or sort-merge from the runtime size of the
     dimension (adaptive execution), so no hint is forced here.
     """
     lines = fact.drop("product_id", "category", "sub_category")
     dim = products.where(F.col("product_name").isNotNull()).select(
         "product_name", "product_id", "category", "sub_category")
-    return lines.join(dim, "product_name", "left")
+    nameless = lines.where(F.col("product_name").isNull())
+    return lines.where(F.col("product_name").isNotNull()).join(dim, "product_name", "left").unionByName(
+        nameless, allowMissingColumns=True)
 
 
 # DuckDB SQL over a view named order_lines giving the same fact, used to test

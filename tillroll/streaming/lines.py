@@ -7,13 +7,15 @@ landing 400 days after its order date is cleaned and appended to its order
 year like any other. Dimension tuples are de-duplicated in the streaming
 state store, whose size is that of the dimension.
 
-The live region and month reports keep, per batch, the batch's partial sums,
-and the (key, order_id) pairs in the state store; the report is their
-roll-up, republished after every batch.
+The live region and month reports keep, per batch, the batch's partial sums
+and how many new orders it brought, which the state store tells; the report is
+their roll-up, published again after every batch.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,12 +81,12 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 class LiveRevenueReport:
     """Sales, profit and distinct orders per key, kept current batch by batch.
 
-    Two streaming queries share the source: one appends each batch's partial
-    sums to a batch ledger and republishes the report; the other keeps the
-    distinct (key, order_id) pairs in the streaming state store and appends
-    each pair the first time it is seen to a file sink. Neither rereads the
-    history, so a batch costs time in proportion to its own size. The report
-    is the roll-up of both; it is exact once both queries have caught up.
+    Two streaming queries share the source. One adds each batch's partial sums
+    to a batch ledger. The other keeps the distinct (key, order_id) pairs in the
+    streaming state store and adds to the ledger how many of a batch's pairs
+    are new. Neither reads earlier lines or pairs again, only the ledger's few
+    rows per batch. Both publish the report after each batch, one at a time, so
+    whichever ends last publishes the exact report.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, names: tuple[str, str, str]):
@@ -94,26 +96,35 @@ class LiveRevenueReport:
         self.names = names
         self.ledger = BatchLedger(spark, f"{self.root}/ledger")
         self._sums_schema = f"{key} string, _sales decimal(38,4), _profit decimal(38,4)"
-        self._pairs_path = f"{self.root}/pairs"
+        self._orders_schema = f"{key} string, _orders long"
+        self._published_schema = f"{key} string, {names[0]} double, {names[1]} double, {names[2]} long"
+        self._publishing = threading.Lock()
 
     def apply_sums(self, batch: DataFrame, batch_id: int) -> None:
         fact = build_fact(batch)
         sums = fact.groupBy(self.key).agg(F.sum("sales").cast("decimal(38,4)").alias("_sales"),
                                           F.sum("profit").cast("decimal(38,4)").alias("_profit"))
         self.ledger.write(sums, "sums", batch_id)
-        self.ledger.write(self.report(), "report", batch_id)
+        self.publish()
+
+    def apply_orders(self, pairs: DataFrame, batch_id: int) -> None:
+        """Count the pairs of a batch, none of which any earlier batch had."""
+        self.ledger.write(pairs.groupBy(self.key).agg(F.count(F.lit(1)).alias("_orders")), "orders", batch_id)
+        self.publish()
+
+    def publish(self) -> None:
+        with self._publishing:
+            self.ledger.write(self.report(), "report", len(self.ledger.committed_paths("report")))
 
-    def _pairs(self) -> DataFrame:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._pairs_path}/_spark_metadata")
-        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
-            return self.spark.createDataFrame([], f"{self.key} string, order_id string")
-        return self.spark.read.parquet(self._pairs_path)
+    def published(self) -> DataFrame:
+        """The report as it was last published."""
+        return self.ledger.read("report", self._published_schema, last=True)
 
     def report(self) -> DataFrame:
         sales, profit, orders = self.names
         sums = self.ledger.read("sums", self._sums_schema).groupBy(self.key).agg(
             F.sum("_sales").alias("_s"), F.sum("_profit").alias("_p"))
-        counts = self._pairs().groupBy(self.key).agg(F.count(F.lit(1)).alias("_n"))
+        counts = self.ledger.read("orders", self._orders_schema).groupBy(self.key).agg(F.sum("_orders").alias("_n"))
         s, c = sums.alias("s"), counts.alias("c")
         return s.join(c, F.col(f"s.{self.key}").eqNullSafe(F.col(f"c.{self.key}")), "left").select(
             F.col(f"s.{self.key}").alias(self.key), round_money("_s").alias(sales), round_money("_p").alias(profit),
@@ -122,11 +133,11 @@ class LiveRevenueReport:
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
         pairs = (build_fact(lines).where(F.col("order_id").isNotNull()).select(self.key, "order_id")
                  .dropDuplicates([self.key, "order_id"]))
-        pair_query = _file_sink(pairs, self._pairs_path, f"{checkpoint}/pairs", available_now=available_now)
-        writer = lines.writeStream.foreachBatch(self.apply_sums).option("checkpointLocation", f"{checkpoint}/sums")
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return [pair_query, writer.start()]
+        queries = []
+        for rows, apply, name in ((pairs, self.apply_orders, "pairs"), (lines, self.apply_sums, "sums")):
+            writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/{name}")
+            queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
+        return queries
 
 
 def region_revenue_report(spark: SparkSession, root: str) -> LiveRevenueReport:
