@@ -195,3 +195,32 @@ def test_orders_move_to_their_new_dates(spark, tmp_path):
     got = {r["order_id"]: (str(r["order_date"]), r["year"], r["year_month"])
            for r in apply_dates(with_ship, date_summary(changes)).collect()}
     assert got == {"O2": ("2021-07-01", 2021, "2021-07"), "O3": ("None", None, "NaT"), "O4": ("None", None, "NaT")}
+
+
+def test_restated_rows_move_between_years_and_a_year_is_read_alone(spark, tmp_path):
+    warehouse, corrections = published(spark, tmp_path / "w", "years_test")
+    restatements.merge_corrections(warehouse, corrections)
+    # made-up date changes: order 1 moves to 2024, order 3 is gone already, order 4 gets a date, order 5 loses its own
+    changes = spark.createDataFrame([
+        (1, "O1", ts(5), "1/5/2024", None), (2, "O3", ts(5), "1/5/2023", None), (3, "O4", ts(5), "2/5/2023", None),
+        (4, "O5", ts(5), "2/30/2024", None)],
+        "change_id bigint, order_id string, changed_at timestamp_ntz, order_date string, ship_date string")
+    rows = apply_dates(warehouse.fact().withColumn("ship_date", F.lit(None).cast("date")), date_summary(changes))
+    warehouse.merge_rows(rows.drop("ship_date").withColumn("gone", F.lit(False)))
+
+    def years(fact):
+        return sorted((r["row_id"], r["year"]) for r in fact.collect())
+
+    assert years(warehouse.fact()) == [(1, 2024), (2, 2023), (4, 2023), (5, None)]
+    assert years(warehouse.fact().where("year = 2023")) == [(2, 2023), (4, 2023)]
+    assert years(warehouse.fact().where("year = 2024")) == [(1, 2024)]
+    assert years(warehouse.fact().where("year IS NULL")) == [(5, None)]
+    # lines restated again start from the dates as loaded
+    restatements.merge_corrections(warehouse, corrections)
+    assert years(warehouse.fact()) == [(1, 2023), (2, 2023), (4, None), (5, None)]
+
+    plan = warehouse.fact().where("year = 2024")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    scans = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    # besides that year, only undated restated rows are read
+    assert sum("= 2024" in line for line in scans) >= 3 and all("= 2024" in x or "isnull(year" in x for x in scans), scans

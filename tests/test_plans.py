@@ -38,6 +38,16 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<order_id:string,region:string,sales:string,profit:string>" in scan
 
 
+def test_repeats_are_found_by_id_alone(spark):
+    text = plan_text(jobs.duplicate_lines(spark, SMALL))
+    assert "ReadSchema: struct<row_id:bigint>" in text
+
+
+def test_only_orders_with_several_attribute_tuples_are_multiplied(spark):
+    text = plan_text(jobs.orders_with_conflicting_attributes(spark, SMALL))
+    assert text.index("Expand") < text.index("_tuples#") < text.index("Window")  # the last step comes first
+
+
 def test_year_slicer_prunes_partitions(spark, tmp_path):
     warehouse = SalesWarehouse(spark, str(tmp_path / "w"), database="pruning")
     refresh_star(spark, read_table(spark, SMALL, "order_lines"), warehouse)

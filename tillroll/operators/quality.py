@@ -13,7 +13,7 @@ import logging
 import operator
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -181,7 +181,7 @@ def quality_gate(report: DataFrame) -> tuple[int, int]:
     """Log and return (passed, failed); raise QualityGateError when any check did not pass."""
     row = gate_summary(report).first()
     passed, failed = row["checks_passed"], row["checks_failed"]
-    log.info("Validation: %d passed, %d failed", passed, failed)
+    log.info("%d of %d data-quality checks passed", passed, passed + failed)
     if failed:
         raise QualityGateError(f"{failed} data-quality checks did not pass")
     return passed, failed
@@ -192,14 +192,16 @@ def quality_gate(report: DataFrame) -> tuple[int, int]:
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """row_ids landing more than once, with copies and whether all copies are equal.
 
-    Whole rows are counted first (equal copies collapse map-side), so a
-    row_id's distinct variants are counted without comparing rows pairwise.
+    The ids alone tell which ones repeat; only the rows of those are then
+    compared. Equal copies collapse map-side, so a row_id's distinct variants
+    are counted without comparing rows pairwise.
     """
-    variants = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = raw.groupBy(F.col("row_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rows = raw.join(repeated, F.col("row_id").eqNullSafe(F.col("_id")), "left_semi")
+    variants = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         variants.groupBy("row_id")
         .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-        .where(F.col("copies") > 1)
         .select("row_id", "copies", (F.col("_variants") == 1).alias("all_equal"))
     )
 
@@ -291,11 +293,14 @@ def orders_with_conflicting_attributes(fact: DataFrame) -> DataFrame:
     def values(c: str) -> Column:
         return F.countDistinct(F.struct(F.col(c).alias("v")))
     # Lines are first reduced to distinct attribute tuples per order (combined
-    # map-side), so the distinct counts run over tuples, not lines.
+    # map-side). An order with a single tuple agrees with itself, so the distinct
+    # counts, which multiply rows, run over the few others.
     tuples = (
         fact.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "order_date", "customer_id", "segment", "region")
         .agg(F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_tuples", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+        .where("_tuples > 1")
     )
     return (
         tuples.groupBy("order_id")

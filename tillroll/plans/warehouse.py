@@ -6,8 +6,8 @@ writes everything first and then switches the views; a load that fails, at any
 point before that, leaves readers with the previous tables. No files of earlier
 loads are deleted (retention is left to the operator).
 
-Restated rows of the fact lie in a small table beside its latest load. Its
-partitions are the merges, and adding one is a single catalog step.
+Restated rows of the fact lie in a small table beside its latest load. It is
+partitioned by merge and year, and adding a merge is a single catalog step.
 """
 
 from __future__ import annotations
@@ -134,21 +134,49 @@ class SalesWarehouse:
         A row that is ``gone`` has no successor. The rows are written first and
         then join the fact in one catalog step: a merge that stops before it
         has no effect and can simply run again.
+
+        Restated rows are stored by year. Where a row moves to another year, the
+        merge also notes in each year that held it that it is gone from there, so
+        every year can be read by itself.
         """
         load, restated, columns = self.latest_load("fact_orders"), self._restated_name(), self.fact().columns
         if not self.exists(restated):
-            self.spark.sql(f"CREATE TABLE {self.name(restated)} ({_ddl(rows)}, merge bigint) USING parquet "
-                           f"PARTITIONED BY (merge) LOCATION '{self.new_location(restated)}'")
-        names = ", ".join(f"`{c}`" for c in columns)
-        latest = (f"SELECT row_id, MAX_BY(STRUCT(gone, {names}), merge) AS last FROM {self.name(restated)} GROUP BY row_id")
-        self._replace_view("fact_orders", load, f"""
-SELECT {names} FROM {self.name(load)} loaded LEFT ANTI JOIN {self.name(restated)} r ON loaded.row_id = r.row_id
-UNION ALL SELECT {", ".join(f"last.`{c}`" for c in columns)} FROM ({latest}) WHERE NOT last.gone""")
-        merges = [int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(restated)}").collect()]
+            self.spark.sql(f"CREATE TABLE {self.name(restated)} ({_ddl(rows.drop('year'))}, merge bigint, year bigint) "
+                           f"USING parquet PARTITIONED BY (merge, year) LOCATION '{self.new_location(restated)}'")
+        self._replace_view("fact_orders", load, self._restated_fact_sql(load, restated, columns))
+        merges = self.spark.sql(f"SHOW PARTITIONS {self.name(restated)}").select(
+            F.max(F.regexp_extract("partition", r"merge=(\d+)", 1).cast("long"))).first()[0]
         location = self.new_location(restated)
-        rows.write.mode("errorifexists").parquet(location)
-        self.spark.sql(f"ALTER TABLE {self.name(restated)} ADD PARTITION (merge = {max(merges, default=0) + 1}) "
-                       f"LOCATION '{location}'")
+        rows.write.mode("errorifexists").partitionBy("year").parquet(location)
+        written = self.spark.read.schema(rows.schema).parquet(location)
+        self._left_years(written).write.mode("append").partitionBy("year").parquet(location)
+        years = [r["year"] for r in self.spark.read.schema(rows.schema).parquet(location).select("year").distinct().collect()]
+        if years:
+            added = " ".join(f"PARTITION (merge = {(merges or 0) + 1}, year = {'NULL' if y is None else y}) LOCATION "
+                             f"'{location}/year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}'" for y in years)
+            self.spark.sql(f"ALTER TABLE {self.name(restated)} ADD {added}")
+
+    def _left_years(self, written: DataFrame) -> DataFrame:
+        """A row that is gone for every year that has held one of the ``written`` row_ids and doesn't any more."""
+        held = self.loaded_fact().select("row_id", "year").union(self.table(self._restated_name()).select("row_id", "year"))
+        now = written.select(F.col("row_id").alias("id"), F.col("year").alias("now"))
+        left = held.join(now, F.col("row_id") == F.col("id"), "left_semi").join(
+            now, (F.col("row_id") == F.col("id")) & F.col("year").eqNullSafe(F.col("now")), "left_anti").distinct()
+        return left.select("row_id", "year", F.lit(True).alias("gone"))
+
+    def _restated_fact_sql(self, load: str, restated: str, columns: list[str]) -> str:
+        """The loaded fact with restated rows in place of its own, in a form that lets a filter on year prune both."""
+        names = ", ".join(f"`{c}`" for c in columns)
+        fields = ", ".join(f"`{c}`" for c in columns if c != "year")
+        loaded, restated = self.name(load), self.name(restated)
+        return f"""
+SELECT {names} FROM {loaded} l LEFT ANTI JOIN {restated} r ON l.row_id = r.row_id AND l.year = r.year
+WHERE l.year IS NOT NULL
+UNION ALL SELECT {names} FROM {loaded} l LEFT ANTI JOIN (SELECT row_id FROM {restated} WHERE year IS NULL) r
+ON l.row_id = r.row_id WHERE l.year IS NULL
+UNION ALL SELECT {", ".join("year" if c == "year" else f"last.`{c}`" for c in columns)}
+FROM (SELECT year, MAX_BY(STRUCT(gone, {fields}), merge) AS last FROM {restated} GROUP BY year, row_id)
+WHERE NOT last.gone"""
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
