@@ -6,6 +6,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -203,6 +204,27 @@ def test_merging_runs():
     assert list(warc.merge_runs([])) == []
 
 
+def test_runs_are_merged_as_their_blocks_arrive(monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK", 3)
+    draw, rows = np.random.default_rng(3), []
+    for run in range(6):
+        drawn = draw.integers(0, [30, 3, 4], (run * 7, 3)).tolist()
+        keys = [(f"k{k:02}", f"t{at}", page or None) for k, at, page in sorted(drawn)]
+        rows += [{"key": k, "page_id": page, "url": k, "captured_at": at, "payload_bytes": 0, "payload_digest": "", "record_type": "",
+                  "refers_to": None, "archive": f"a{run}", "place": i} for i, (k, at, page) in enumerate(keys)]
+    types = [("key", pa.string())] + [(f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in warc.RECORD_SCHEMA.split(", ")]
+    runs = pa.Table.from_pylist(rows, pa.schema(types)).to_batches(max_chunksize=10)
+    blocks = pa.Table.from_batches(warc._blocks(runs)).to_pylist()
+    assert len(blocks) > len(rows) / 3
+    blocks.sort(key=lambda b: (b["key"], b["captured_at"], b["page_id"] or 0))
+    merged = pa.Table.from_batches(warc._merge(iter([pa.RecordBatch.from_pylist(blocks)]))).to_pylist()
+
+    def order(r):
+        return r["url"], r["captured_at"], r["page_id"] or 0
+    assert [order(r) for r in merged] == sorted(map(order, rows))
+    assert {(r["archive"], r["place"]) for r in merged} == {(r["archive"], r["place"]) for r in rows}
+
+
 def test_the_graph_leads_to_the_nearest(monkeypatch):
     monkeypatch.setattr(neighbours, "BEAM", 80)
     draw, ids = np.random.default_rng(1), np.arange(3000)

@@ -4,11 +4,12 @@ Records are text, so Spark's own text writer lays them out: the blank lines that
 end a WARC record are the line separator. Archives therefore live wherever Spark
 can write. Every archive part is sorted by URL key and capture time as it is
 written, which makes its index a sorted run; ``capture_index`` deals the runs
-out by key range and merges them in each range with a loser tree.
+out by key range and merges them in each range, block by block, with a loser tree.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 
 RECORD_SCHEMA = ("page_id long, url string, captured_at string, payload_bytes long, payload_digest string, "
                  "record_type string, refers_to long, archive string, place long")
+ORDER = ("key", "captured_at", "page_id")  # of captures, in archives and in their index
+BLOCK = 500  # records of a run that move together when runs are merged
 
 
 def url_key(url: Column) -> Column:
@@ -156,24 +159,58 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
         replay(winner)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that arrive one after the other, as one row for every ``BLOCK`` of their records, named by the first."""
+    for batch in batches:
+        archives, firsts, bodies = batch.column("archive").to_pylist(), [], []
+        start = 0
+        for at in range(1, len(archives) + 1):
+            if at == len(archives) or at - start == BLOCK or archives[at] != archives[start]:
+                body = pa.BufferOutputStream()
+                with pa.ipc.new_stream(body, batch.schema) as out:
+                    out.write_batch(batch.slice(start, at - start))
+                firsts.append(start)
+                bodies.append(body.getvalue().to_pybytes())
+                start = at
+        first = batch.take(pa.array(firsts, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*(first.column(c) for c in ORDER), pa.array(bodies, pa.binary())], [*ORDER, "records"])
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge runs whose blocks arrive in the order of their first records.
+
+    Nothing that is still to come sorts before the block that arrives, so all
+    records before it can go out. What stays is about one block of each run.
+    """
     runs: dict[str, list[tuple]] = {}
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            page = row[1]
-            runs.setdefault(row[8], []).append((row[0], row[3], page is not None, page or 0, row[9], row[1:]))
-    # blocks of a run can arrive out of turn; sorting a run that is in order costs one pass
-    merged = [row[-1] for row in merge_runs([sorted(run) for run in runs.values()])]
-    for at in range(0, len(merged), 10_000):
-        yield _batch(merged[at:at + 10_000], RECORD_SCHEMA)
+    done: list[tuple] = []
+    for body in (body for batch in batches for body in batch.column("records").to_pylist()):
+        rows = zip(*(c.to_pylist() for c in pa.ipc.open_stream(body).read_next_batch().columns))
+        # archive and place tell all records apart
+        block = [(row[0], row[3], row[1] is not None, row[1] or 0, *row[8:], row[1:]) for row in rows]
+        ready = []
+        for archive, run in list(runs.items()):
+            if end := bisect.bisect_left(run, block[0]):
+                ready.append(run[:end])
+                runs[archive] = run[end:]
+            if not runs[archive]:
+                del runs[archive]
+        done += [row[-1] for row in merge_runs(ready)]
+        runs.setdefault(block[0][4], []).extend(block)
+        if len(done) >= 10_000:
+            yield _batch(done, RECORD_SCHEMA)
+            done = []
+    yield _batch(done + [row[-1] for row in merge_runs(list(runs.values()))], RECORD_SCHEMA)
 
 
 def capture_index(records: DataFrame) -> DataFrame:
     """The records in the order of their URL keys, then capture times, then pages: each URL's history in one piece.
 
     Ranges are cut by all three, so a URL captured very often is spread over
-    several tasks. A task holds the index rows of one range, never payloads.
+    several tasks. A task merges the runs of one range as they stream in.
     """
     checkpoint_root(records.sparkSession)
     keyed = records.select(url_key(F.col("url")).alias("key"), "*").checkpoint()
-    return keyed.repartitionByRange("key", "captured_at", "page_id").mapInArrow(_merge, RECORD_SCHEMA)
+    runs = keyed.repartitionByRange(*ORDER).sortWithinPartitions("archive", "place")
+    blocks = runs.mapInArrow(_blocks, "key string, captured_at string, page_id long, records binary")
+    return blocks.sortWithinPartitions(*ORDER).mapInArrow(_merge, RECORD_SCHEMA)
