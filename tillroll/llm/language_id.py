@@ -2,7 +2,7 @@
 
 Each model is an interpolated Kneser-Ney model of the last four characters.
 N-grams are packed into 64-bit keys, 16 bits a character, and looked up in
-sorted arrays that all languages share. A text gets the language whose model
+sorted arrays, which hold them for the languages that have them. A text gets the language whose model
 needs the fewest bits per character; how many a language usually needs is
 learned too, and a text that needs far more is rejected.
 """
@@ -48,14 +48,33 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
+class Values:
+    """A number for each n-gram and language that has it, in arrays sorted by n-gram. Nothing is kept for other pairs."""
+
+    def __init__(self, by_language: list[tuple[np.ndarray, np.ndarray]]):
+        keys, values = (np.concatenate(x) for x in zip(*by_language))
+        language = np.repeat(np.arange(len(by_language), dtype=np.int32), [len(own) for own, _ in by_language])
+        order = np.argsort(keys, kind="stable")
+        self.keys, starts = np.unique(keys[order], return_index=True)
+        self.starts = np.append(starts, len(keys))
+        self.language, self.values = language[order], values[order].astype(np.float32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All that is kept for ``keys``: places in ``keys``, languages and values."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = np.flatnonzero(self.keys.take(at) == keys)
+        first = self.starts.take(at.take(known))
+        n = self.starts.take(at.take(known) + 1) - first
+        entries = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        return np.repeat(known, n), self.language.take(entries), self.values.take(entries)
+
+
 @dataclass
 class Level:
-    """N-grams of one length: log2 of their probability and of what they leave to shorter ones as a context."""
+    """N-grams of one length."""
 
-    keys: np.ndarray     # sorted
-    bits: np.ndarray     # keys x languages
-    contexts: np.ndarray  # sorted
-    left: np.ndarray     # contexts x languages, 0 where a language never has the context
+    bits: Values  # log2 of their probability
+    left: Values  # by context: log2 of what it leaves to shorter n-grams
 
 
 @dataclass
@@ -66,25 +85,20 @@ class Model:
     spread: np.ndarray = None   # their standard deviation between texts
     per_char: np.ndarray = None  # and the part of it that shrinks with a text's length
 
-    def bits(self, keys: np.ndarray, n: int = ORDER) -> np.ndarray:
-        """log2 probability of the last character of each n-gram in each language."""
-        if n == 0:
-            return np.full((len(keys), len(self.languages)), -float(SYMBOL_BITS), np.float32)
-        level = self.levels[n - 1]
-        at = np.minimum(np.searchsorted(level.keys, keys), len(level.keys) - 1)
-        out = level.bits.take(at, axis=0)
-        new = np.flatnonzero(level.keys.take(at) != keys)
-        if len(new):
-            out[new] = self.shorter(keys.take(new), n)
+    def bits(self, keys: np.ndarray) -> np.ndarray:
+        """log2 probability of the last character of each n-gram in each language.
+
+        From short to long: an n-gram that a language never had gets what its context leaves to the next shorter one.
+        """
+        out = np.full((len(keys), len(self.languages)), -float(SYMBOL_BITS), np.float32)
+        for n, level in enumerate(self.levels, 1):
+            own = keys & np.uint64((1 << n * SYMBOL_BITS) - 1)
+            row, language, left = level.left.find(own >> np.uint64(SYMBOL_BITS))
+            out[row, language] += left
+            row, language, bits = level.bits.find(own)
+            out[row, language] = bits
         return out
 
-    def shorter(self, keys: np.ndarray, n: int) -> np.ndarray:
-        """What n-grams that were never seen get from the next shorter ones."""
-        level, context = self.levels[n - 1], keys >> np.uint64(SYMBOL_BITS)
-        at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
-        left = np.where((level.contexts[at] == context)[:, None], level.left[at], 0)
-        return left + self.bits(keys & np.uint64((1 << (n - 1) * SYMBOL_BITS) - 1), n - 1)
-
     def entropy(self, text: str | None) -> tuple[np.ndarray, int]:
         """Bits per character in each language, and the number of characters; 0 characters without a letter."""
         keys, counts = gram_counts(text)
@@ -133,18 +147,8 @@ def build_model(grams: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
             finished.append((keys, np.log2(lower), contexts, np.log2(left)))
             below = keys
         per_level.append(finished)
-    model = Model(languages, [])
-    for n in range(ORDER):
-        keys, contexts = (np.unique(np.concatenate([own[n][i] for own in per_level])) for i in (0, 2))
-        left = np.zeros((len(contexts), len(languages)), np.float32)
-        for i, own in enumerate(per_level):
-            left[np.searchsorted(contexts, own[n][2]), i] = own[n][3]
-        level = Level(keys, np.empty((len(keys), len(languages)), np.float32), contexts, left)
-        model.levels.append(level)
-        level.bits[:] = model.shorter(keys, n + 1)
-        for i, own in enumerate(per_level):
-            level.bits[np.searchsorted(keys, own[n][0]), i] = own[n][1]
-    return model
+    return Model(languages, [Level(Values([own[n][:2] for own in per_level]), Values([own[n][2:] for own in per_level]))
+                             for n in range(ORDER)])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
