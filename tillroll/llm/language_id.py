@@ -85,14 +85,14 @@ class Model:
     spread: np.ndarray = None   # their standard deviation between texts
     per_char: np.ndarray = None  # and the part of it that shrinks with a text's length
 
-    def bits(self, keys: np.ndarray) -> np.ndarray:
-        """log2 probability of the last character of each n-gram in each language.
+    def bits(self, keys: np.ndarray, n: int = ORDER) -> np.ndarray:
+        """log2 probability of the last character of each n-gram of ``n`` characters in each language.
 
         From short to long: an n-gram that a language never had gets what its context leaves to the next shorter one.
         """
         out = np.full((len(keys), len(self.languages)), -float(SYMBOL_BITS), np.float32)
-        for n, level in enumerate(self.levels, 1):
-            own = keys & np.uint64((1 << n * SYMBOL_BITS) - 1)
+        for length, level in enumerate(self.levels[:n], 1):
+            own = keys & np.uint64((1 << length * SYMBOL_BITS) - 1)
             row, language, left = level.left.find(own >> np.uint64(SYMBOL_BITS))
             out[row, language] += left
             row, language, bits = level.bits.find(own)
