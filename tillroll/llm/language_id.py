@@ -9,7 +9,7 @@ learned too, and a text that needs far more is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -22,6 +22,7 @@ ORDER = 4
 SYMBOL_BITS = 16
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 400  # documents of a language that are learned from
+TOGETHER = 1 << 21  # n-grams times languages that are looked up at a time
 SLACK = 8.0  # standard deviations above a language's usual bits per character at which a text is rejected
 
 
@@ -99,24 +100,44 @@ class Model:
             out[row, language] = bits
         return out
 
-    def entropy(self, text: str | None) -> tuple[np.ndarray, int]:
-        """Bits per character in each language, and the number of characters; 0 characters without a letter."""
-        keys, counts = gram_counts(text)
-        if not len(keys):
-            return np.zeros(len(self.languages)), 0
-        total = int(counts.sum())
-        return -(counts @ self.bits(keys).astype(np.float64)) / total, total
+    def entropies(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, int]]:
+        """For each text: bits per character in each language, and the number of characters; 0 characters without a letter.
 
-    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        Texts have most of their n-grams in common, so those of many texts are looked up together.
+        """
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(gram_counts(text))
+            size += len(waiting[-1][0]) * max(1, len(self.languages))
+            if size > TOGETHER:
+                yield from self._measure(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._measure(waiting)
+
+    def _measure(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, int]]:
+        keys, place = np.unique(np.concatenate([own for own, _ in texts]), return_inverse=True)
+        bits, start = self.bits(keys), 0
+        for own, counts in texts:
+            total, end = int(counts.sum()), start + len(own)
+            yield -(counts @ bits.take(place[start:end], axis=0).astype(np.float64)) / max(1, total), total
+            start = end
+
+    def predictions(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, bool]]:
         """Language, confidence from 0 to 1, and whether the text reads like that language at all."""
-        entropy, n = self.entropy(text) if self.languages else (None, 0)
-        if not n:
-            return UNKNOWN, 0.0, False
-        best = int(entropy.argmin())
-        # odds over a phrase: over a whole text they would be 0 or 1 for any but the shortest
-        odds = np.exp2((entropy[best] - entropy) * min(n, 20))
-        usual = entropy[best] <= self.usual[best] + SLACK * np.hypot(self.spread[best], self.per_char[best] / np.sqrt(n))
-        return self.languages[best], float(1 / odds.sum()), bool(usual)
+        for entropy, n in self.entropies(texts):
+            if not n or not self.languages:
+                yield UNKNOWN, 0.0, False
+                continue
+            best = int(entropy.argmin())
+            # odds over a phrase: over a whole text they would be 0 or 1 for any but the shortest
+            odds = np.exp2((entropy[best] - entropy) * min(n, 20))
+            usual = entropy[best] <= self.usual[best] + SLACK * np.hypot(self.spread[best], self.per_char[best] / np.sqrt(n))
+            yield self.languages[best], float(1 / odds.sum()), bool(usual)
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """``predictions`` for one text."""
+        return next(self.predictions([text]))
 
 
 def _smooth(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -193,8 +214,7 @@ def _calibrate(model: Model, texts: DataFrame) -> Model:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                entropy, n = model.entropy(text)
+            for language, (entropy, n) in zip(batch.column(0).to_pylist(), model.entropies(batch.column(1).to_pylist())):
                 if n and language in model.languages:
                     i = model.languages.index(language)
                     out.append({"lang": language, "bits": float(entropy[i]), "chars": n})
@@ -214,7 +234,7 @@ def identify(text: Column, model: Model) -> Column:
     """A struct ``lang, score, accepted`` for each text; ``und``, 0 and false for NULL or text without a letter."""
 
     def predict(texts: pa.Array) -> pa.Array:
-        found = [model.predict(x) for x in texts.to_pylist()]
+        found = list(model.predictions(texts.to_pylist()))
         lang, score, accepted = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())],
