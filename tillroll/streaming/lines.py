@@ -1,11 +1,11 @@
 """Landed order lines as a stream: the incremental fact, dimensions and live reports.
 
-The fact and the dimensions use Spark's file sink, whose commit log makes
-each micro-batch's files visible exactly once, so a restart from the
-checkpoint neither loses nor repeats lines. No watermark is set: a line
-landing 400 days after its order date is cleaned and appended to its order
-year like any other. Dimension tuples are de-duplicated in the streaming
-state store, whose size is that of the dimension.
+The fact uses Spark's file sink, whose commit log makes each micro-batch's
+files visible exactly once, so a restart from the checkpoint neither loses nor
+repeats lines. No watermark is set: a line landing 400 days after its order
+date is cleaned and appended to its order year like any other. A micro-batch's
+dimension tuples are compared with the dimension so far, and only new ones are
+added, so no second copy of a dimension is kept as streaming state.
 
 The live region and month reports keep, per batch, the batch's partial sums
 and how many new orders it brought, which the state store tells; the report is
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.cleaning import round_money
 from tillroll.operators.fact import CUSTOMER_COLUMNS, GEOGRAPHY_COLUMNS, PRODUCT_COLUMNS, build_fact
 from tillroll.streaming.ledger import BatchLedger
+from tillroll.streaming.landing import landed_files
 from tillroll.streaming.schemas import ORDER_LINES_SCHEMA
 
 DIMENSIONS = {
@@ -32,12 +33,10 @@ DIMENSIONS = {
 }
 
 
-def order_lines_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def order_lines_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                       bytes_per_batch: int | None = None) -> DataFrame:
     """Order line files landing in ``landing`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(ORDER_LINES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return landed_files(spark, landing, ORDER_LINES_SCHEMA, files_per_batch, bytes_per_batch)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None,
@@ -58,12 +57,21 @@ def start_fact_load(lines: DataFrame, fact_path: str, checkpoint: str, available
 def start_dimension_loads(lines: DataFrame, root: str, checkpoint_root: str,
                           available_now: bool = True) -> list[StreamingQuery]:
     """Append each dimension tuple the first time it appears (NULLs equal, text exact)."""
-    fact = build_fact(lines)
-    return [
-        _file_sink(fact.select(*cols).dropDuplicates(list(cols)), f"{root}/{name}", f"{checkpoint_root}/{name}",
-                   available_now=available_now)
-        for name, cols in DIMENSIONS.items()
-    ]
+    ledger = BatchLedger(lines.sparkSession, root)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        fact = build_fact(batch)
+        for name, columns in DIMENSIONS.items():
+            found, known = fact.select(*columns).distinct(), ledger.read(name, _text_schema(columns))
+            same = [found[c].eqNullSafe(known[c]) for c in columns]
+            ledger.write(found.join(known, same, "left_anti"), name, batch_id)
+
+    writer = lines.writeStream.foreachBatch(add_new).option("checkpointLocation", f"{checkpoint_root}/dimensions")
+    return [(writer.trigger(availableNow=True) if available_now else writer).start()]
+
+
+def _text_schema(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} string" for c in columns)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -75,7 +83,7 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}").select(*DIMENSIONS[name])
+    return BatchLedger(spark, root).read(name, _text_schema(DIMENSIONS[name]))
 
 
 class LiveRevenueReport:
