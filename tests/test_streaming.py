@@ -73,3 +73,28 @@ def test_export_files_stream(spark, tmp_path):
     records, quarantine = csv_exports.drop_file_records(spark.read.parquet(f"{SMALL}/drop_files.parquet"))
     assert bag(loader.records().collect()) == bag(records.collect())
     assert bag(loader.quarantine().collect()) == bag(quarantine.collect())
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    spark.read.parquet(f"{SMALL}/order_lines.parquet").repartition(6).write.parquet(landing)
+    batches = {}
+    for size in (1, 10**9):
+        lines = line_stream.order_lines_stream(spark, landing, bytes_per_batch=size)
+        run_until_done([line_stream.start_fact_load(lines, f"{tmp_path}/fact{size}", f"{tmp_path}/cp{size}")])
+        batches[size] = len([f for f in (tmp_path / f"cp{size}" / "commits").iterdir() if f.name.isdigit()])
+    assert batches == {1: 6, 10**9: 1}
+
+
+def test_exports_of_one_landed_file_are_parsed_by_several_tasks(spark, tmp_path):
+    loader = export_stream.ExportFileLoader(spark, f"{tmp_path}/ledger")
+    body = b"Order ID,Sales\nO-1,2.50\n"
+    files = spark.createDataFrame([(i, f"{i}.csv", None, "UTF-8", len(body), body) for i in range(64)],
+                                  export_stream.DROP_FILES_SCHEMA).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        loader.apply_batch(files, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert loader.records().count() == 64
+    assert len(list((tmp_path / "ledger" / "records").rglob("part-*.parquet"))) > 1
