@@ -16,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.corrections import change_summary
 from tillroll.plans.restatements import merge_summary, settle_repeats
 from tillroll.plans.warehouse import SalesWarehouse
+from tillroll.streaming.landing import landed_files
 from tillroll.streaming.schemas import LINE_CORRECTIONS_SCHEMA
 
 
-def corrections_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_CORRECTIONS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+def corrections_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                       bytes_per_batch: int | None = None) -> DataFrame:
+    return landed_files(spark, landing, LINE_CORRECTIONS_SCHEMA, files_per_batch, bytes_per_batch)
 
 
 class CorrectionsMerger:
