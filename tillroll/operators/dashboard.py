@@ -121,74 +121,59 @@ def slice_sales(fact: DataFrame, regions: Sequence[str] | None = None,
     return out
 
 
-# Saved filters are evaluated without pairing every filter with every line:
-# lines are pre-aggregated into cells (region, category, year); each filter is
-# expanded into the exact key combinations it accepts, with '*' standing for an
-# unset slicer and '=' prefixed to a chosen value (so no value can pass for the
-# wildcard); each cell is offered under its 8 keyed/wildcard variants. An
-# equi-join of filter keys with cell variants then pairs every filter with
-# exactly the cells it keeps. Distinct orders are counted through order
-# "signatures" (the set of cells an order touches), so the work grows with the
-# number of distinct signatures, not with lines times filters.
-_ANY = "*"
+# Saved filters are evaluated without pairing every filter with every line, or
+# with every order. Lines are summed by cell (region, category, year), and orders
+# are counted by the set of cells that they touch. The slicers are then applied
+# one after another, each to the different selections that filters make in it:
+# what a selection keeps no longer needs the sliced column, so sets that now look
+# alike are added up before the next slicer. Filters with equal selections share
+# one result.
 _CELL = ("region", "category", "year")
-
-
-def _keyed(v):
-    return F.concat(F.lit("="), v)
-
-
-def _filter_keys(filters: DataFrame) -> DataFrame:
-    def choice(c: str, cast: str | None = None):
-        values = F.array_distinct(F.transform(c, lambda v: _keyed(v if cast is None else v.cast(cast))))
-        return F.explode(F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(_ANY))))
-    return (
-        filters.select("filter_id", choice("regions").alias("rk"), "categories", "years")
-        .select("filter_id", "rk", choice("categories").alias("ck"), "years")
-        .select("filter_id", "rk", "ck", choice("years", "string").alias("yk"))
-    )
-
-
-def _cell_variants(cells: DataFrame) -> DataFrame:
-    def both(c: str, cast: str | None = None):
-        v = F.col(c) if cast is None else F.col(c).cast(cast)
-        return F.explode(F.array(_keyed(v), F.lit(_ANY)))
-    return (
-        cells.withColumn("rk", both("region")).withColumn("ck", both("category"))
-        .withColumn("yk", both("year", "string"))
+_SLICERS = (("years", "year"), ("categories", "category"), ("regions", "region"))
+_SUMS = ("line_count", "_sales", "_profit", "order_count")
+
+
+def _selections(filters: DataFrame) -> DataFrame:
+    """``filter_id`` and its slicers as sorted lists of different values, empty where the slicer is unset."""
+    empty = F.array()
+    return filters.select("filter_id", *(
+        F.array_sort(F.array_distinct(F.coalesce(slicer, empty.cast(filters.schema[slicer].dataType)))).alias(slicer)
+        for slicer, _ in _SLICERS))
+
+
+def _cell_sums(fact: DataFrame) -> DataFrame:
+    """``_cells`` and the sums: lines and money for each single cell, orders for each set of cells an order touches."""
+    lines = fact.groupBy(*_CELL).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit"))
+    orders = (
+        fact.where(F.col("order_id").isNotNull())
+        .groupBy("order_id").agg(F.array_sort(F.collect_set(F.struct(*_CELL))).alias("_cells"))
+        .groupBy("_cells").agg(F.count(F.lit(1)).alias("order_count"))
     )
+    none = F.lit(0)
+    return lines.select(F.array(F.struct(*_CELL)).alias("_cells"), "line_count", "_sales", "_profit",
+                        none.cast("long").alias("order_count")).union(
+        orders.select("_cells", none.cast("long"), none.cast("decimal(28,4)"), none.cast("decimal(28,4)"), "order_count"))
 
 
 def _kept_by_filters(fact: DataFrame, filters: DataFrame, by_region: bool) -> DataFrame:
-    group = ["filter_id", "region"] if by_region else ["filter_id"]
-    keys = _filter_keys(filters)
-    cells = fact.groupBy(*_CELL).agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit"))
-    cell_totals = (
-        _cell_variants(cells).join(keys, ["rk", "ck", "yk"])
-        .groupBy(*group).agg(F.sum("_lines").alias("line_count"), F.sum("_sales").alias("_sales"),
-                             F.sum("_profit").alias("_profit"))
-    )
-    order_cells = (
-        fact.where(F.col("order_id").isNotNull()).select("order_id", *_CELL).distinct()
-        .groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(*_CELL))).alias("_sig"))
-    )
-    signatures = order_cells.groupBy("_sig").agg(F.count(F.lit(1)).alias("_orders"))
-    sig_cells = signatures.select("_sig", "_orders", F.explode("_sig").alias("c")).select("_sig", "_orders", "c.*")
-    sig_orders = (
-        _cell_variants(sig_cells).join(keys, ["rk", "ck", "yk"])
-        .select(*group, "_sig", "_orders").distinct()
-        .groupBy(*group).agg(F.sum("_orders").alias("order_count"))
-    )
-    return _null_safe_join(cell_totals, sig_orders, group)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    l, r = left.alias("l"), right.alias("r")
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    return l.join(r, cond, "left").select(
-        *[F.col(f"l.{k}").alias(k) for k in keys], "l.line_count", "l._sales", "l._profit",
-        F.coalesce(F.col("r.order_count"), F.lit(0)).cast("long").alias("order_count"))
+    selections, kept = _selections(filters), _cell_sums(fact)
+    sums = [F.sum(c).alias(c) for c in _SUMS]
+    done: list[str] = []
+    columns = list(_CELL)
+    for slicer, column in _SLICERS:
+        chosen = selections.select(*done, slicer).distinct()
+        kept = kept.join(chosen, done) if done else kept.crossJoin(chosen)
+        done.append(slicer)
+        columns = [c for c in columns if c != column] or [column]
+        passing = F.filter("_cells", lambda c: (F.size(slicer) == 0) | F.array_contains(slicer, c[column]))
+        rest = F.transform(passing, lambda c: F.struct(*(c[n].alias(n) for n in columns)))
+        kept = (kept.select(*done, F.array_sort(F.array_distinct(rest)).alias("_cells"), *_SUMS)
+                .where(F.size("_cells") > 0).groupBy(*done, "_cells").agg(*sums))
+    if by_region:
+        kept = kept.select(*done, F.explode("_cells").alias("c"), *_SUMS).select(*done, "c.region", *_SUMS)
+    group = ["region"] if by_region else []
+    return selections.join(kept.groupBy(*done, *group).agg(*sums), done).select("filter_id", *group, *_SUMS)
 
 
 def saved_filter_kpis(fact: DataFrame, filters: DataFrame) -> DataFrame:
