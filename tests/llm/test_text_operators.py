@@ -185,6 +185,14 @@ def test_chat_examples(spark):
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_digests_read_every_example_with_its_context(spark):
+    # made-up turns
+    rows = [(7, t, "assistant" if t % 2 else "user", "x" * t) for t in range(5)]
+    turns = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    length = [len(r["rendered"]) for r in turns.orderBy("turn").collect()]
+    assert chat.conversation_digests(turns).first()["formatted_chars"] == sum(length[:2]) + sum(length[:4]) + length[4]
+
+
 def test_archives_read_back(spark, tmp_path):
     # made-up pages whose payloads hold and end in the blank lines that part records
     long = "q" * 100

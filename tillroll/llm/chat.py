@@ -1,11 +1,9 @@
 """Chat formatting: every assistant turn becomes a training example of its own.
 
 The example of a turn is everything said before it, as context, then that reply,
-which alone is trained on. Written out, a conversation of n turns would repeat
-its opening n times. So a conversation is rendered once, one row per turn, and
-an example names its place in the rendered conversation: it runs from 0 to
-``example_end``, and the loss covers ``loss_start`` to ``loss_end``.
-``example_texts`` writes examples out where a trainer wants whole strings.
+which alone is trained on. ``format_turns`` renders each turn once and says where
+in the conversation its example ends and the loss lies; ``example_texts`` writes
+the examples out, each with its whole context.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 # strings that open or close something in this template or in other common ones
 CONTROLS = r"<\||\|>|</?s>|\[/?INST\]|<</?SYS>>"
 HEAD, TAIL = ("<|", "|>\n"), "</s>\n"
-TURN = re.compile(r"<\|(.*?)\|>\n(.*)</s>\n", re.DOTALL)
+TURN = re.compile(r"<\|(.*?)\|>\n(.*?)</s>\n", re.DOTALL)
 
 
 def escape(text: Column) -> Column:
@@ -65,15 +63,19 @@ def format_turns(conversations: DataFrame) -> DataFrame:
         "start", "rendered")
 
 
+def _written(turns: DataFrame) -> DataFrame:
+    """The turns with ``text``: a reply's whole example, any other turn as it is rendered."""
+    so_far = Window.partitionBy("conv_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    example = F.array_join(F.collect_list("rendered").over(so_far), "")
+    return turns.withColumn("text", F.when(F.col("loss_start").isNotNull(), example).otherwise(F.col("rendered")))
+
+
 def example_texts(turns: DataFrame) -> DataFrame:
     """``conv_id, turn, text, loss_start, loss_end``: the examples of ``format_turns`` as whole strings.
 
     The output holds each conversation once per reply; select conversations first where they are long.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    text = F.array_join(F.collect_list("rendered").over(so_far), "")
-    return turns.select("conv_id", "turn", "loss_start", "loss_end", text.alias("text")).where(
-        "loss_start IS NOT NULL").select("conv_id", "turn", "text", "loss_start", "loss_end")
+    return _written(turns).where("loss_start IS NOT NULL").select("conv_id", "turn", "text", "loss_start", "loss_end")
 
 
 DIGEST_SCHEMA = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -83,38 +85,47 @@ DIGEST_SCHEMA = ("conv_id long, n_turns long, turns_sha256 string, loss_chars lo
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [part.split()[0] for part in DIGEST_SCHEMA.split(", ")]
     types = [pa.string() if "sha256" in n else pa.int64() for n in names]
-    current, turns, loss, counts = None, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+    current, turns, loss, counts, read, after = None, hashlib.sha256(), hashlib.sha256(), [0, 0, 0], 0, []
+
+    def take(text: str) -> None:
+        for role, said in TURN.findall(text):
+            turns.update(f"{unescape(role)}\n{unescape(said)}\n".encode())
+            counts[0] += 1
 
     def row() -> tuple:
+        for text in after:  # what follows the last reply is in no example
+            take(text)
+            counts[2] += len(text)
         return current[0], counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]
 
     for batch in batches:
         done = []
-        for conv, start, a, b, rendered in zip(*(batch.column(c).to_pylist() for c in (
-                "conv_id", "start", "loss_start", "loss_end", "rendered"))):
+        for conv, a, b, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "loss_start", "loss_end", "text"))):
             if current != (conv,):
                 if current is not None:
                     done.append(row())
-                current, turns, loss, counts = (conv,), hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-            role, said = TURN.fullmatch(rendered).groups()
-            turns.update(f"{unescape(role)}\n{unescape(said)}\n".encode())
-            counts[0] += 1
-            counts[2] += len(rendered)
-            if a is not None:
-                trained = unescape(rendered[a - start:b - start])
-                loss.update(trained.encode())
-                counts[1] += len(trained)
+                current, turns, loss, counts, read, after = (conv,), hashlib.sha256(), hashlib.sha256(), [0, 0, 0], 0, []
+            if a is None:
+                after.append(text)
+                continue
+            take(text[read:])
+            read, after = len(text), []
+            trained = unescape(text[a:b])
+            loss.update(trained.encode())
+            counts[1] += len(trained)
+            counts[2] += len(text)
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*done) if done else [()] * 6, types)], names)
     if current is not None:
         yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row(), types)], names)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Read formatted conversations back: one row per conversation with counts and SHA-256 digests.
+    """Read the training examples of formatted turns back: one row per conversation with counts and SHA-256 digests.
 
     ``turns_sha256`` covers role, newline, text, newline of every turn, and
     ``loss_sha256`` all text under the loss, both as they were before escaping.
-    Turns stream through in order, so a conversation never has to fit in memory.
+    ``formatted_chars`` counts every example with its whole context, and once
+    what follows the last reply. Examples stream through one by one.
     """
     ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "start")
-    return ordered.select("conv_id", "start", "loss_start", "loss_end", "rendered").mapInArrow(_digests, DIGEST_SCHEMA)
+    return _written(ordered).select("conv_id", "loss_start", "loss_end", "text").mapInArrow(_digests, DIGEST_SCHEMA)
