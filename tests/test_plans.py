@@ -155,3 +155,16 @@ def test_saved_filter_values_cannot_pass_for_unset(spark):
         "filter_id bigint, regions array<string>, categories array<string>, years array<bigint>")
     got = {r["filter_id"]: (r["line_count"], r["order_count"], r["total_sales"]) for r in saved_filter_kpis(fact, filters).collect()}
     assert got == {1: (3, 3, 16.0), 2: (1, 1, 10.0), 3: (1, 1, 5.0), 4: (0, 0, 0.0)}
+
+
+def test_partitioned_load_is_written_unsorted(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from tillroll.plans.warehouse import SalesWarehouse
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(key))), write(self, path))[1])
+    before = spark.conf.get(key)
+    warehouse = SalesWarehouse(spark, str(tmp_path), database="unsorted_load")
+    loaded = warehouse.publish(spark.range(100).selectExpr("id", "id % 3 AS year"), "fact_orders", partition_by="year")
+    assert loaded.groupBy("year").count().count() == 3 and loaded.count() == 100
+    assert seen[0] >= 3 and spark.conf.get(key) == before
