@@ -4,6 +4,7 @@ and results do not depend on the number of shuffle partitions."""
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.known_ids import possible_rows
 from tillroll.operators import dashboard
 from tillroll.operators.ranking import count_below
 from tillroll.plans import reports as jobs
@@ -43,6 +44,22 @@ def test_repeats_are_found_by_id_alone(spark):
     assert "ReadSchema: struct<row_id:bigint>" in text
 
 
+def test_lines_that_do_not_repeat_are_not_moved(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with too many repeats to send to every task
+    try:
+        assert "SortMergeJoin" not in plan_text(jobs.duplicate_lines(spark, SMALL))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_possible_rows_miss_no_listed_id(spark):
+    ids = spark.createDataFrame([(i if i else None,) for i in range(0, 2000, 50)], "i bigint")
+    rows = spark.range(2000).select(F.when(F.col("id") > 0, F.col("id")).alias("row_id"), F.lit("x").alias("text"))
+    found = [r["row_id"] for r in possible_rows(rows, "row_id", ids).collect()]
+    assert {r["i"] for r in ids.collect()} <= set(found) and len(found) < 60
+
+
 def test_only_orders_with_several_attribute_tuples_are_multiplied(spark):
     text = plan_text(jobs.orders_with_conflicting_attributes(spark, SMALL))
     assert text.index("Expand") < text.index("_tuples#") < text.index("Window")  # the last step comes first

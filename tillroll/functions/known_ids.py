@@ -23,3 +23,8 @@ def mark_possible(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     marked = rows.join(F.broadcast(bits), F.bitmap_bucket_number(_place(rows[column])) == bits["bucket"], "left")
     return marked.select(*(rows[c] for c in rows.columns),
                          F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("possible"))
+
+
+def possible_rows(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id in ``column`` is in ``ids``, and a few others: what a join with ``ids`` has to move."""
+    return mark_possible(rows, column, ids).where("possible").drop("possible")

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.known_ids import mark_possible
 from tillroll.llm.components import components
-from tillroll.llm.known_ids import mark_possible
 from tillroll.llm.shingles import shingle_sets
 from tillroll.llm.stored import stored
 from tillroll.session import checkpoint_root

@@ -27,6 +27,7 @@ from tillroll.functions.cleaning import (
     null_tokens,
     parse_date,
 )
+from tillroll.functions.known_ids import possible_rows
 
 log = logging.getLogger(__name__)
 
@@ -196,12 +197,13 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     compared. Equal copies collapse map-side, so a row_id's distinct variants
     are counted without comparing rows pairwise.
     """
-    repeated = raw.groupBy(F.col("row_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    rows = raw.join(repeated, F.col("row_id").eqNullSafe(F.col("_id")), "left_semi")
+    repeated = raw.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("row_id")
+    rows = possible_rows(raw, "row_id", repeated)
     variants = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         variants.groupBy("row_id")
         .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+        .where("copies > 1")
         .select("row_id", "copies", (F.col("_variants") == 1).alias("all_equal"))
     )
 
