@@ -4,7 +4,7 @@ and results do not depend on the number of shuffle partitions."""
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.functions.known_ids import possible_rows
+from tillroll.functions.known_ids import mark_possible_sql, possible_rows
 from tillroll.operators import dashboard
 from tillroll.operators.ranking import count_below
 from tillroll.plans import reports as jobs
@@ -60,6 +60,14 @@ def test_possible_rows_miss_no_listed_id(spark):
     assert {r["i"] for r in ids.collect()} <= set(found) and len(found) < 60
 
 
+def test_rows_that_are_not_restated_need_no_join(spark):
+    spark.range(2000).selectExpr("id AS row_id", "if(id % 100 = 1, NULL, id % 3) AS year").createOrReplaceTempView("all_rows")
+    spark.range(0, 2000, 50).selectExpr("id AS row_id", "id % 3 AS year").createOrReplaceTempView("restated_rows")
+    marked = spark.sql(mark_possible_sql("all_rows", "restated_rows", "row_id", "year"))
+    found = {r["row_id"]: r["possible"] for r in marked.collect()}
+    assert len(found) == 1980 and all(found[i] for i in range(0, 2000, 50)) and sum(found.values()) < 60
+
+
 def test_only_orders_with_several_attribute_tuples_are_multiplied(spark):
     text = plan_text(jobs.orders_with_conflicting_attributes(spark, SMALL))
     assert text.index("Expand") < text.index("_tuples#") < text.index("Window")  # the last step comes first
