@@ -1,5 +1,7 @@
 """Refreshes from CSV with every kind of text, exports for outside tools, and stars judged as stored."""
 
+import glob
+import gzip
 import os
 
 import pytest
@@ -57,6 +59,16 @@ def test_an_export_keeps_null_apart_from_empty_text_and_replaces_the_last(spark,
     assert read.count() == len(rows)  # who reads the previous export is not disturbed
 
 
+def test_exported_files_are_compressed_and_of_limited_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bi_export, "ROWS_PER_FILE", 400)
+    warehouse = SalesWarehouse(spark, f"{scratch}/warehouse", database="compressed")
+    star.star_full_refresh(spark, SMALL, warehouse)
+    bi_export.export_tables(warehouse, f"{scratch}/files")
+    files = glob.glob(f"{scratch}/files/*/fact_orders/part-*")
+    lengths = [len(gzip.open(file).readlines()) for file in files]
+    assert max(lengths) <= 400 and sum(lengths) == warehouse.fact().count()
+
+
 def test_stored_stars_are_judged_as_they_are(spark, scratch):
     warehouse = SalesWarehouse(spark, f"{scratch}/warehouse", database="judged")
     star.star_full_refresh(spark, SMALL, warehouse)

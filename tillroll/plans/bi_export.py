@@ -1,7 +1,8 @@
 """The star as files for reporting tools outside Spark: one folder of JSON lines per table or view.
 
 JSON keeps what CSV loses: NULL and empty text stay apart, and any character
-survives. Dates are ``yyyy-MM-dd`` text and times keep their microseconds. Every
+survives. Dates are ``yyyy-MM-dd`` text and times keep their microseconds. The files
+are compressed with gzip, as JSON repeats every column name in every row. Every
 export goes to a new folder and counts from the moment it is entered in the
 list of exports, so a reader sees the previous export or the new one, whole.
 """
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 RELATIONS = ("fact_orders", "dim_customers", "dim_products", *REPORT_VIEWS)
 FORMATS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ROWS_PER_FILE = 500_000  # some 30 MB of order lines; a compressed file can't be split, so one task reads it whole
 EXPORTS = "export string, relation string, path string, columns string, exported_at timestamp"
 
 
@@ -37,7 +39,7 @@ def export_tables(warehouse: SalesWarehouse, folder: str) -> None:
     spark, export, entries = warehouse.spark, uuid.uuid4().hex[:12], []
     for name in RELATIONS:
         rows, path = _dates_as_text(warehouse.table(name)), f"{folder}/{export}/{name}"
-        rows.write.options(**FORMATS, ignoreNullFields=False).json(path)
+        rows.write.options(**FORMATS, ignoreNullFields=False, compression="gzip", maxRecordsPerFile=ROWS_PER_FILE).json(path)
         entries.append((export, name, path, rows.schema.json()))
     # one file, which appears in the list in one step
     spark.createDataFrame(entries, "export string, relation string, path string, columns string").withColumn(
