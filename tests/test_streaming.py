@@ -64,6 +64,15 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     assert bag(report.published().collect()) == bag(revenue_by_region(build_fact(batch)).collect())
 
 
+def test_live_report_reads_only_the_columns_it_sums(spark, tmp_path):
+    report = line_stream.monthly_sales_report(spark, f"{tmp_path}/month")
+    seen, apply = [], report.apply_sums
+    report.apply_sums = lambda batch, batch_id: (seen.append(batch.columns), apply(batch, batch_id))
+    spark.read.parquet(f"{SMALL}/order_lines.parquet").write.parquet(f"{tmp_path}/landing")
+    run_until_done(report.start(line_stream.order_lines_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/cp"))
+    assert seen == [["order_date", "sales", "profit"]]
+
+
 def test_export_files_stream(spark, tmp_path):
     root = str(tmp_path)
     loader = export_stream.ExportFileLoader(spark, f"{root}/ledger")

@@ -141,8 +141,10 @@ class LiveRevenueReport:
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
         pairs = (build_fact(lines).where(F.col("order_id").isNotNull()).select(self.key, "order_id")
                  .dropDuplicates([self.key, "order_id"]))
+        # a batch function is handed every column of its stream, needed or not, so the others go before
+        money = lines.select(self.key if self.key in lines.columns else "order_date", "sales", "profit")
         queries = []
-        for rows, apply, name in ((pairs, self.apply_orders, "pairs"), (lines, self.apply_sums, "sums")):
+        for rows, apply, name in ((pairs, self.apply_orders, "pairs"), (money, self.apply_sums, "sums")):
             writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/{name}")
             queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
         return queries
