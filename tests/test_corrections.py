@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import NA_TOKENS
-from tillroll.operators.corrections import apply_corrections, apply_dates, date_summary, unknown_corrections
+from tillroll.operators.corrections import apply_corrections, apply_dates, change_summary, date_summary, unknown_corrections
 from tillroll.operators.fact import build_fact
 from tillroll.plans import restatements
 from tillroll.plans.star import refresh_star
@@ -148,6 +148,16 @@ def test_merge_writes_only_restated_rows_and_is_idempotent(spark, tmp_path):
     assert set(warehouse.loaded_fact().inputFiles()) == files
 
 
+def test_a_merge_of_values_reads_the_loaded_fact_once(spark, tmp_path, monkeypatch):
+    warehouse, changes = published(spark, tmp_path / "w", "read_once_test")
+    restatements.settle_repeats(warehouse)
+    reads, loaded = [], warehouse.loaded_fact
+    monkeypatch.setattr(warehouse, "loaded_fact", lambda: reads.append(1) or loaded())
+    restatements.merge_summary(warehouse, change_summary(changes))
+    assert len(reads) == 1
+    assert bag(warehouse.fact().collect()) == bag(apply_corrections(loaded(), changes).collect())
+
+
 @pytest.mark.parametrize("step", ["CREATE TABLE", "CREATE OR REPLACE VIEW", "ALTER TABLE"])
 def test_a_merge_that_stops_can_run_again(spark, tmp_path, monkeypatch, step):
     warehouse, changes = published(spark, tmp_path / "w", f"stopped_{step.split()[0].lower()}_{step.split()[-1].lower()}")
