@@ -124,14 +124,14 @@ def restated_value(field, text):
         return Decimal(0)
 
 
-def published(spark, root, database):
-    """A star over the made-up lines, and its changes."""
+def published(spark, root, database, **more):
+    """A star over the made-up lines (with ``more`` columns), and its changes."""
     fact, changes = made_up(spark)
     warehouse = SalesWarehouse(spark, str(root), database=database)
     names = ("customer_id", "customer_name", "segment", "product_id", "product_name", "category", "sub_category")
     lines = fact.select("row_id", "order_id", "order_date", "region", "sales", "quantity", "discount",
                         "profit", "loaded_at", *[F.lit("x").alias(n) for n in names])
-    refresh_star(spark, lines, warehouse)
+    refresh_star(spark, lines.withColumns(more), warehouse)
     return warehouse, changes
 
 
@@ -234,3 +234,44 @@ def test_restated_rows_move_between_years_and_a_year_is_read_alone(spark, tmp_pa
     scans = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     # besides that year, only undated restated rows are read
     assert sum("= 2024" in line for line in scans) >= 3 and all("= 2024" in x or "isnull(year" in x for x in scans), scans
+
+
+def test_date_changes_are_merged_from_one_reading_of_the_loaded_fact(spark, tmp_path, monkeypatch):
+    warehouse, corrections = published(spark, tmp_path / "w", "redated_once_test", ship_date=F.lit("2024-02-01"))
+    restatements.merge_corrections(warehouse, corrections)
+    # made-up date changes: order 1 moves twice, order 3 was deleted, order 4 gets a date, order 5 loses its own
+    changes = spark.createDataFrame([
+        (1, "O1", ts(5), "1/5/2024", None), (2, "O3", ts(5), "1/5/2023", None), (3, "O4", ts(5), "2/5/2023", "NA"),
+        (4, "O5", ts(5), "2/30/2024", None), (5, "none", ts(5), "1/5/2024", None), (5, "none", ts(5), "1/5/2024", None),
+        (6, None, ts(5), "1/5/2024", None)],
+        "change_id bigint, order_id string, changed_at timestamp_ntz, order_date string, ship_date string")
+    again = spark.createDataFrame([(7, "O1", ts(6), "1/5/2022", None)], changes.schema)
+    for step in (changes, changes, again, changes.union(again)):
+        before = warehouse.fact()
+        dated = apply_dates(before, date_summary(step))
+        expected = bag(before.join(dated, "row_id", "left_anti").select(*before.columns).union(dated).collect())
+        reads, loaded = [], warehouse.loaded_fact
+        with monkeypatch.context() as patch:
+            patch.setattr(warehouse, "loaded_fact", lambda: reads.append(1) or loaded())
+            unknown = restatements.merge_date_changes(warehouse, step)
+        assert len(reads) == 1
+        assert bag(warehouse.fact().collect()) == expected
+        assert sorted(r["change_id"] for r in unknown.collect()) == ([] if step is again else [2, 5, 6])
+        # whether an order is known is told by the merged rows
+        assert not set(unknown.inputFiles()) & set(loaded().inputFiles())
+    assert {r["row_id"]: r["year"] for r in warehouse.fact().collect()} == {1: 2022, 2: 2023, 4: 2023, 5: None}
+
+
+def test_repeats_are_settled_from_two_readings_of_the_loaded_fact(spark, tmp_path, monkeypatch):
+    warehouse, _ = published(spark, tmp_path / "w", "settled_test")
+    lines = warehouse.fact().drop("year", "month", "year_month")
+    # made up for the test: copies of row 5 that disagree on the year
+    other = lines.where("row_id = 5").withColumn("order_date", F.lit("2021-03-05").cast("date"))
+    refresh_star(spark, lines.union(other).union(other), warehouse)
+    reads, loaded = [], warehouse.loaded_fact
+    monkeypatch.setattr(warehouse, "loaded_fact", lambda: reads.append(1) or loaded())
+    restatements.settle_repeats(warehouse)
+    assert len(reads) == 2
+    assert sorted(r["row_id"] for r in warehouse.fact().collect()) == [1, 2, 3, 4, 5]
+    assert sum(warehouse.fact().where(y).count() for y in ("year = 2021", "year = 2024 AND row_id = 5")) == 1
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

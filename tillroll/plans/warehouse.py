order_date_changes_merge: read the loaded fact less often

Symptom: Merging restated dates read the loaded fact again and again for the same rows.
Evidence: Spark's event log on 253,015 lines shows 5 readings to settle repeated row_ids and 5 to merge the date changes.
Fix: Repeated ids are kept while they are in use. Date changes start from one reading, each moved row notes the year it left, and the merged rows tell which orders are known.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1879 -> 1437 s, shuffle 2.55 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 7.13 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 344 -> 336 MB; at 6 GB of input CPU 8583 -> 6169 s, shuffle 35.56 -> 25.77 GB, spill 2.16 -> 0.00 GB, read 56.64 -> 43.52 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 1767 -> 1344 s, shuffle 2.60 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 7.10 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 344 -> 336 MB.

@@ -149,7 +149,20 @@ class SalesWarehouse:
         """row_ids that merges into the latest load have settled so far; None before the first merge."""
         return self.table(self._restated_name()).select("row_id") if self.exists(self._restated_name()) else None
 
-    def merge_rows(self, rows: DataFrame, years_as_loaded: bool = False) -> None:
+    def rows_to_restate(self, column: str, ids: DataFrame) -> DataFrame:
+        """The fact rows as they stand whose ``column`` is in ``ids``, and a few others.
+
+        The view of a restated fact reads the loaded rows twice, to shuffle few of them. Here few are left at once, so one reading does.
+        """
+        loaded = possible_rows(self.loaded_fact(), column, ids)
+        if not self.exists(self._restated_name()):
+            return loaded
+        restated = self.table(self._restated_name()).select("row_id", "year")
+        as_loaded = loaded.join(restated, (loaded["row_id"] == restated["row_id"]) & loaded["year"].eqNullSafe(restated["year"]), "left_anti")
+        last = self.spark.sql(self._last_restated_sql(self.name(self._restated_name()), loaded.columns))
+        return as_loaded.union(possible_rows(last, column, ids))
+
+    def merge_rows(self, rows: DataFrame, years_as_loaded: bool = False, years_noted: bool = False) -> DataFrame:
         """Let ``rows`` (fact columns and ``gone``) stand for all fact rows with their row_ids.
 
         A row that is ``gone`` has no successor. The rows are written first and
@@ -160,6 +173,7 @@ class SalesWarehouse:
         merge also notes in each year that held it that it is gone from there, so
         every year can be read by itself. ``years_as_loaded`` says that all rows are in
         the year they were loaded in, so that only earlier merges have to be searched.
+        ``years_noted`` says that ``rows`` has those notes already. Returns the rows as written.
         """
         load, restated, columns = self.latest_load("fact_orders"), self._restated_name(), self.fact().columns
         if not self.exists(restated):
@@ -171,12 +185,15 @@ class SalesWarehouse:
         location = self.new_location(restated)
         rows.write.mode("errorifexists").partitionBy("year").parquet(location)
         written = self.spark.read.schema(rows.schema).parquet(location)
-        self._left_years(written, years_as_loaded).write.mode("append").partitionBy("year").parquet(location)
-        years = [r["year"] for r in self.spark.read.schema(rows.schema).parquet(location).select("year").distinct().collect()]
+        if not years_noted:
+            self._left_years(written, years_as_loaded).write.mode("append").partitionBy("year").parquet(location)
+            written = self.spark.read.schema(rows.schema).parquet(location)
+        years = [r["year"] for r in written.select("year").distinct().collect()]
         if years:
             added = " ".join(f"PARTITION (merge = {(merges or 0) + 1}, year = {'NULL' if y is None else y}) LOCATION "
                              f"'{location}/year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}'" for y in years)
             self.spark.sql(f"ALTER TABLE {self.name(restated)} ADD {added}")
+        return written
 
     def _left_years(self, written: DataFrame, years_as_loaded: bool) -> DataFrame:
         """A row that is gone for every year that has held one of the ``written`` row_ids and doesn't any more."""
@@ -194,7 +211,6 @@ class SalesWarehouse:
         Only rows that may be restated go into the join, so the others are read but never shuffled.
         """
         names = ", ".join(f"`{c}`" for c in columns)
-        fields = ", ".join(f"`{c}`" for c in columns if c != "year")
         loaded, restated = self.name(load), self.name(restated)
         marked = mark_possible_sql(loaded, restated, "row_id", "year")
         return f"""
@@ -203,7 +219,12 @@ UNION ALL SELECT {names} FROM (SELECT * FROM ({marked}) WHERE possible) l
 LEFT ANTI JOIN {restated} r ON l.row_id = r.row_id AND l.year = r.year
 UNION ALL SELECT {names} FROM {loaded} l LEFT ANTI JOIN (SELECT row_id FROM {restated} WHERE year IS NULL) r
 ON l.row_id = r.row_id WHERE l.year IS NULL
-UNION ALL SELECT {", ".join("year" if c == "year" else f"last.`{c}`" for c in columns)}
+UNION ALL {self._last_restated_sql(restated, columns)}"""
+
+    def _last_restated_sql(self, restated: str, columns: list[str]) -> str:
+        """The restated rows that are in the fact, as the last merge of each left them."""
+        fields = ", ".join(f"`{c}`" for c in columns if c != "year")
+        return f"""SELECT {", ".join("year" if c == "year" else f"last.`{c}`" for c in columns)}
 FROM (SELECT year, MAX_BY(STRUCT(gone, {fields}), merge) AS last FROM {restated} GROUP BY year, row_id)
 WHERE NOT last.gone"""
 
