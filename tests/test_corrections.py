@@ -275,3 +275,17 @@ def test_repeats_are_settled_from_two_readings_of_the_loaded_fact(spark, tmp_pat
     assert sorted(r["row_id"] for r in warehouse.fact().collect()) == [1, 2, 3, 4, 5]
     assert sum(warehouse.fact().where(y).count() for y in ("year = 2021", "year = 2024 AND row_id = 5")) == 1
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_load_is_searched_for_repeats_only_once(spark, tmp_path, monkeypatch):
+    warehouse, _ = published(spark, tmp_path / "w", "searched_once_test")
+    lines = warehouse.fact().drop("year", "month", "year_month")
+    reads, loaded = [], warehouse.loaded_fact
+    monkeypatch.setattr(warehouse, "loaded_fact", lambda: reads.append(1) or loaded())
+    restatements.settle_repeats(warehouse)
+    reads.clear()
+    restatements.settle_repeats(warehouse)
+    assert not reads
+    refresh_star(spark, lines, warehouse)
+    restatements.settle_repeats(warehouse)
+    assert reads and sorted(r["row_id"] for r in warehouse.fact().collect()) == [1, 2, 3, 4, 5]
